@@ -21,9 +21,13 @@ from salesmart.sources.tables import Inputs
 class Pipeline:
     """Lazily derived tables of one load over ``inputs``."""
 
-    def __init__(self, inputs: Inputs, match_price: bool = True):
+    def __init__(self, inputs: Inputs, match_price: bool = True, flagged: DataFrame | None = None):
+        """``flagged`` may supply already validated lines (for example a staged
+        copy), in which case the load rules are not evaluated again."""
         self.inputs = inputs
         self.match_price = match_price
+        if flagged is not None:
+            self.__dict__["flagged"] = flagged
 
     @cached_property
     def listed(self) -> DataFrame:
