@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 from salesmart.functions import columns as C
 from salesmart.operators.keys import number_rows
 
-_SOURCE_ORDER = F.struct("file_rank", "line_no")
+
+def _source_order():
+    return F.struct("file_rank", "line_no")
 
 
 def dim_products(accepted: DataFrame) -> DataFrame:
     """One row per (product name, unit price), numbered by first appearance."""
-    pairs = accepted.groupBy("product_name", "unit_cost").agg(F.min(_SOURCE_ORDER).alias("_first"))
+    pairs = accepted.groupBy("product_name", "unit_cost").agg(F.min(_source_order()).alias("_first"))
     numbered = number_rows(pairs, [F.col("_first.file_rank"), F.col("_first.line_no")], "product_id")
     return numbered.select("product_id", "product_name", "unit_cost")
 
 
 def dim_countries(accepted: DataFrame) -> DataFrame:
     """One row per country named on an accepted line, numbered by first appearance."""
-    countries = accepted.groupBy(F.col("country").alias("country_name")).agg(F.min(_SOURCE_ORDER).alias("_first"))
+    countries = accepted.groupBy(F.col("country").alias("country_name")).agg(F.min(_source_order()).alias("_first"))
     numbered = number_rows(countries, [F.col("_first.file_rank"), F.col("_first.line_no")], "country_id")
     return numbered.select("country_id", "country_name")
 
@@ -34,8 +36,8 @@ def dim_countries(accepted: DataFrame) -> DataFrame:
 def customer_first_lines(accepted: DataFrame) -> DataFrame:
     """Per customer name: its first accepted line, that line's country and its line count."""
     return accepted.groupBy("customer_name").agg(
-        F.min(_SOURCE_ORDER).alias("_first"),
-        F.min_by("country", _SOURCE_ORDER).alias("first_country"),
+        F.min(_source_order()).alias("_first"),
+        F.min_by("country", _source_order()).alias("first_country"),
         F.count(F.lit(1)).alias("line_count"),
     )
 
@@ -85,13 +87,13 @@ def dim_reps(roster: DataFrame) -> DataFrame:
 def country_dimension(countries: DataFrame, regions: DataFrame | None = None) -> DataFrame:
     """Countries with their sales region; null where the mapping has none.
 
-    The mapping is a small reference table (one row per country name), so it
-    is broadcast.
+    The mapping has one row per country name; the planner broadcasts it when
+    its size allows.
     """
     if regions is None:
         return countries.select("country_id", "country_name", F.lit(None).cast("string").alias("region"))
     mapping = regions.select("country_name", "region")
-    return countries.join(F.broadcast(mapping), "country_name", "left").select(
+    return countries.join(mapping, "country_name", "left").select(
         "country_id", "country_name", "region"
     )
 

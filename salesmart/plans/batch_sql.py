@@ -127,10 +127,14 @@ labelled_facts AS (
 """
 
 
-def _q(select: str) -> str:
+def over_base(select: str) -> str:
+    """``select`` preceded by the shared derivation (its CTE names are in scope)."""
     return _BASE + select
 
 
+_q = over_base
+
+
 QUARANTINE_BAD_TRANSACTIONS = _q("SELECT file_name, line_no, txn_id, reasons FROM flagged WHERE len(reasons) > 0")
 
 ACCEPTED_TRANSACTIONS = _q(

@@ -235,12 +235,11 @@ def replace_sales_years(spark: SparkSession, root: str, late_sales: DataFrame, a
     """
     wh = Warehouse(spark, root)
     sales_path = wh.current()["sales"]
-    touched = late_sales.select("year").distinct()
-    # Years are calendar years, a bounded set, so the list of touched years is broadcast.
-    replacement = all_sales.join(F.broadcast(touched), "year", "left_semi")
+    # Calendar years are a small bounded set; the touched ones are fixed before writing.
+    replaced = sorted(r.year for r in late_sales.select("year").distinct().collect())
+    replacement = all_sales.where(F.col("year").isin(replaced))
     (replacement.select(*FT.SALES_COLUMNS).sortWithinPartitions("year").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(sales_path))
-    replaced = [r.year for r in touched.collect()]
     return year_summary(spark.read.parquet(sales_path)).withColumn(
         "replaced", F.col("year").isin(replaced)
     )
@@ -259,16 +258,17 @@ def merge_sales_file(spark: SparkSession, root: str, file_name: str, corrected:
     sales_path = wh.current()["sales"]
     stored = spark.read.parquet(sales_path)
     corrected = corrected.select(*FT.SALES_COLUMNS).where(F.col("file_name") == F.lit(file_name))
-    years = stored.where(F.col("file_name") == F.lit(file_name)).select("year").union(
-        corrected.select("year")).distinct()
-    kept = stored.join(F.broadcast(years), "year", "left_semi").where(F.col("file_name") != F.lit(file_name))
+    # Calendar years are a small bounded set; they are fixed before anything is rewritten.
+    affected = stored.where(F.col("file_name") == F.lit(file_name)).select("year").union(corrected.select("year"))
+    years = sorted(r.year for r in affected.distinct().collect())
+    kept = stored.where(F.col("year").isin(years) & (F.col("file_name") != F.lit(file_name)))
     staging = scratch_dir(spark, "merge-staging")
     try:
         kept.select(*FT.SALES_COLUMNS).unionByName(corrected).write.mode("errorifexists").parquet(staging)
         staged = spark.read.parquet(staging)
+        emptied = sorted(set(years) - {r.year for r in staged.select("year").distinct().collect()})
         (staged.sortWithinPartitions("year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(sales_path))
-        emptied = [r.year for r in years.join(staged.select("year").distinct(), "year", "left_anti").collect()]
     finally:
         if path_exists(spark, staging):
             remove_own_folder(spark, staging)
