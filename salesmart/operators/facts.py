@@ -127,10 +127,11 @@ def product_facts(sales: DataFrame, customers: DataFrame | None = None,
         sales = sales.join(customers.select("customer_id", "country_id"), "customer_id", "inner")
     if "product_name" not in sales.columns:
         sales = sales.join(products.select("product_id", "product_name"), "product_id", "inner")
+    # The name is fixed by the product id; grouping by both keeps a hash aggregation.
     grouped = sales.groupBy(
-        "product_id", "country_id", F.year("txn_date").alias("year"), F.month("txn_date").alias("month")
+        "product_id", "product_name", "country_id",
+        F.year("txn_date").alias("year"), F.month("txn_date").alias("month"),
     ).agg(
-        F.any_value("product_name").alias("product_name"),
         C.money_sum("total_cost").alias("total_revenue"),
         F.sum("quantity").cast("long").alias("total_units_sold"),
     )

@@ -14,19 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.session import checkpoint_dir
+from salesmart.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def number_rows(df: DataFrame, order: list[Column | str], id_col: str) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..n by ``order``, which must be a total order."""
-    checkpoint_dir(df.sparkSession)
-    ordered = (
+    ordered = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     partition = F.shiftright(F.col("_pos"), _ROW_BITS)
     sizes = ordered.groupBy(partition.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))

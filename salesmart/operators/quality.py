@@ -46,11 +46,18 @@ def listed_lines(txn_rows: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def flag_lines(listed: DataFrame) -> DataFrame:
-    """Add ``reasons``: the names of the broken rules, in rule order (empty when none)."""
+    """Add ``reasons``: the names of the broken rules, in rule order (empty when none).
+
+    The parsed ``txn_date`` and ``unit_cost`` are kept beside the raw texts, so
+    accepted lines are not parsed a second time.
+    """
     first_use = listed.groupBy("file_name", "txn_id").agg(F.min("line_no").alias("_first_line"))
-    with_first = listed.join(first_use, ["file_name", "txn_id"], "left")
+    with_first = listed.join(first_use, ["file_name", "txn_id"], "left").withColumns({
+        "txn_date": C.parse_sale_date("date_text"),
+        "unit_cost": C.parse_unit_cost("unitcost"),
+    })
     checks = {
-        "bad_date": C.sale_date_is_bad("date_text"),
+        "bad_date": F.col("txn_date").isNull(),
         "missing_qty": F.col("qty").isNull(),
         "missing_cost": C.cost_is_missing("unitcost"),
         "bad_cost": C.cost_is_bad("unitcost"),
@@ -76,11 +83,11 @@ def accepted_lines(flagged: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "txn_id",
-        C.parse_sale_date("date_text").alias("txn_date"),
+        "txn_date",
         F.col("cust").alias("customer_name"),
         F.col("prod").alias("product_name"),
         F.col("qty").alias("quantity"),
-        C.parse_unit_cost("unitcost").alias("unit_cost"),
+        "unit_cost",
         "country",
         "rep_id",
     )

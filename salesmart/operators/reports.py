@@ -135,9 +135,8 @@ def top_products_per_year(facts: DataFrame, k: int = 3) -> DataFrame:
 
 def top_reps_per_year(rep_facts: DataFrame, k: int = 5) -> DataFrame:
     """The k highest-earning reps of every year, ranked 1..k, with display names."""
-    yearly = rep_facts.groupBy("rep_id", "year").agg(
-        F.any_value("rep_name").alias("rep_name"), C.money_sum("total_revenue").alias("total_revenue")
-    )
+    # A rep's display name is fixed by its id, so grouping by both keeps a hash aggregation.
+    yearly = rep_facts.groupBy("rep_id", "rep_name", "year").agg(C.money_sum("total_revenue").alias("total_revenue"))
     ranked = top_k_per_group(yearly, ["year"], [F.desc("total_revenue"), F.asc("rep_id")], "rep_id", k)
     return ranked.select("year", F.col("rank").cast("int"), "rep_id", "rep_name", "total_revenue")
 
@@ -238,7 +237,7 @@ def file_load_audit(manifest: DataFrame, flagged: DataFrame) -> DataFrame:
     per_file = flagged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_if(accepted).alias("accepted_count"),
-        F.sum(F.when(accepted, C.line_total("qty", C.parse_unit_cost("unitcost")))).alias("_revenue"),
+        F.sum(F.when(accepted, C.line_total("qty", "unit_cost"))).alias("_revenue"),
     )
     joined = manifest.join(per_file, manifest["path"] == per_file["file_name"], "left")
     line_count = F.coalesce(F.col("line_count"), F.lit(0)).cast("long")

@@ -86,9 +86,9 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     return path
 
 
-def _stage_validated_lines(spark: SparkSession, pipeline: Pipeline, staging: str) -> DataFrame:
+def _stage_validated_lines(spark: SparkSession, inputs: Inputs, staging: str) -> DataFrame:
     """Validate every listed line once and keep the result as a staging table."""
-    pipeline.flagged.write.mode("errorifexists").parquet(staging)
+    Q.flag_lines(Q.listed_lines(inputs.txn_rows, inputs.file_manifest)).write.mode("errorifexists").parquet(staging)
     return spark.read.parquet(staging)
 
 
@@ -107,9 +107,8 @@ def load_store(spark: SparkSession, inputs: Inputs, root: str, on_error: str = "
     run_id = new_run_id()
     out = wh.version_dir(run_id)
     staging = f"{out}/_staging_lines"
-    first = Pipeline(inputs, match_price)
     try:
-        flagged = _stage_validated_lines(spark, first, staging)
+        flagged = _stage_validated_lines(spark, inputs, staging)
         if on_error == "fail":
             Q.require_no_rejects(flagged)
         p = Pipeline(inputs, match_price, flagged=flagged)

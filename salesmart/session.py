@@ -13,7 +13,8 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -40,6 +41,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with a reliable checkpoint, computing it only once.
+
+    The rows are persisted while the checkpoint is written (otherwise Spark
+    computes them twice: once for the action, once for the checkpoint files)
+    and released afterwards; later reads come from the checkpoint files, which
+    survive the loss of any executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def new_run_id() -> str:
     """A sortable, unique identifier for one job run."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
