@@ -2,14 +2,18 @@
 
 All row rules are evaluated in one pass. The only rule that needs other rows
 is the duplicate sale key, a line whose (file, transaction number) was already
-used by an earlier line of the same file; it is found with one aggregation on
-the key joined back to the lines, which adaptive execution can split when one
-key is hot.
+used by an earlier line of the same file; it is found with a ``min`` window
+over that key. The window shuffles the lines once (an aggregation joined back
+would shuffle them twice), and its groups stay small because the key is
+nearly unique: a hot file spreads over all of its transaction numbers, and a
+sender repeats a transaction number only a few times. The parsing runs after
+that shuffle, so it is spread over all tasks even when one input file holds
+most lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import columns as C
@@ -51,8 +55,8 @@ def flag_lines(listed: DataFrame) -> DataFrame:
     The parsed ``txn_date`` and ``unit_cost`` are kept beside the raw texts, so
     accepted lines are not parsed a second time.
     """
-    first_use = listed.groupBy("file_name", "txn_id").agg(F.min("line_no").alias("_first_line"))
-    with_first = listed.join(first_use, ["file_name", "txn_id"], "left").withColumns({
+    first_use = Window.partitionBy("file_name", "txn_id")
+    with_first = listed.withColumn("_first_line", F.min("line_no").over(first_use)).withColumns({
         "txn_date": C.parse_sale_date("date_text"),
         "unit_cost": C.parse_unit_cost("unitcost"),
     })
