@@ -17,6 +17,7 @@ from salesmart.operators import dimensions as D
 from salesmart.operators import facts as FT
 from salesmart.operators import quality as Q
 from salesmart.operators import reports as R
+from salesmart.operators.keys import number_rows
 from salesmart.plans.pipeline import Pipeline
 from salesmart.sources.tables import read_inputs, read_table
 
@@ -337,10 +338,12 @@ def analytics_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _numbered(section: str, df: DataFrame, order) -> DataFrame:
-    from pyspark.sql import Window
+    """Tag ``df`` with its section and a 1-based ``position`` by ``order`` (a total order).
 
-    window = Window.partitionBy(F.lit(section)).orderBy(*order)
-    return df.withColumn("section", F.lit(section)).withColumn("position", F.row_number().over(window))
+    Positions come from the parallel numbering, not a window over the whole
+    section, so a large section is never funnelled into one task.
+    """
+    return number_rows(df, order, "position").withColumn("section", F.lit(section))
 
 
 # Estimates ------------------------------------------------------------------------------

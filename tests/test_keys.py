@@ -22,3 +22,11 @@ def test_numbering_matches_sorted_enumeration(spark):
 def test_numbering_empty(spark):
     df = spark.createDataFrame([], "k int")
     assert number_rows(df, [F.col("k")], "id").count() == 0
+
+
+def test_numbering_with_descending_keys_and_nulls(spark):
+    rows = [(None, 3), ("x", 1), ("x", 2), ("a", 2), (None, 1), ("a", 9)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    got = number_rows(df, [F.asc("k"), F.desc("v")], "id").collect()
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", -r[1]))
+    assert {(r.k, r.v): r.id for r in got} == {r: i + 1 for i, r in enumerate(ordered)}

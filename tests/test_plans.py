@@ -27,3 +27,20 @@ def test_rules_pass_reads_only_needed_columns(spark, small_dir):
     plan = _plan(batch.validate_sale_dates(spark, small_dir))
     read_schemas = [part.split(">")[0] for part in plan.split("ReadSchema: struct<")[1:]]
     assert any("date_text" in s and "cust" not in s for s in read_schemas)
+
+
+def test_report_positions_follow_each_section_order(spark, small_dir):
+    rows = batch.analytics_report(spark, small_dir).collect()
+    sections = {}
+    for r in rows:
+        sections.setdefault(r.section, []).append(r)
+    assert [len(sections["year_range"])] == [1]
+    orders = {
+        "top_products": lambda r: (-r.total_revenue, r.product_name),
+        "quarterly_revenue": lambda r: (r.product_name, r.quarter),
+        "product_country_revenue": lambda r: (r.product_name, -r.total_revenue, r.country_name or ""),
+    }
+    for name, key in orders.items():
+        by_position = sorted(sections[name], key=lambda r: r.position)
+        assert [r.position for r in by_position] == list(range(1, len(by_position) + 1))
+        assert by_position == sorted(sections[name], key=key)
