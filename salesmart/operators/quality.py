@@ -4,11 +4,13 @@ All row rules are evaluated in one pass. The only rule that needs other rows
 is the duplicate sale key, a line whose (file, transaction number) was already
 used by an earlier line of the same file; it is found with a ``min`` window
 over that key. The window shuffles the lines once (an aggregation joined back
-would shuffle them twice), and its groups stay small because the key is
-nearly unique: a hot file spreads over all of its transaction numbers, and a
-sender repeats a transaction number only a few times. The parsing runs after
-that shuffle, so it is spread over all tasks even when one input file holds
-most lines.
+would shuffle them twice). A hot file spreads over all of its transaction
+numbers; a transaction number that itself holds more than 1/``HOT_KEY_SHARE``
+of all lines is found by a map-side combined count, takes its first line from
+that count (a broadcast of at most ``HOT_KEY_SHARE`` rows), and is salted in
+the window so its lines spread over many tasks. The parsing runs after the
+shuffle, so it is spread over all tasks even when one input file holds most
+lines.
 """
 
 from __future__ import annotations
@@ -31,6 +33,12 @@ RULES = [
     "duplicate_key",
 ]
 
+# A sale key is hot when it holds more than 1/HOT_KEY_SHARE of all lines; hot keys are
+# broadcast, so there are at most HOT_KEY_SHARE of them.
+HOT_KEY_SHARE = 1024
+# Number of window partitions a hot key's lines are spread over.
+HOT_KEY_SALT = 64
+
 # Raw transaction columns that must be present, in report order.
 REQUIRED_COLUMNS = ["txn_id", "date_text", "cust", "prod", "qty", "unitcost", "country", "rep_id"]
 
@@ -49,14 +57,29 @@ def listed_lines(txn_rows: DataFrame, manifest: DataFrame) -> DataFrame:
     return txn_rows.join(files, "file_name", "inner")
 
 
+def first_line_of_key(listed: DataFrame) -> DataFrame:
+    """Add ``_first_line``: the smallest ``line_no`` of the line's (file, transaction number)."""
+    key = ["file_name", "txn_id"]
+    per_key = listed.groupBy(*key).agg(F.count(F.lit(1)).alias("_lines"), F.min("line_no").alias("_hot_first"))
+    total = listed.agg(F.count(F.lit(1))).scalar()
+    hot = per_key.where(F.col("_lines") * HOT_KEY_SHARE > total).select(*key, "_hot_first")
+    tagged = listed.join(F.broadcast(hot), key, "left")
+    salt = F.when(F.col("_hot_first").isNotNull(), F.pmod(F.col("line_no"), F.lit(HOT_KEY_SALT))).otherwise(0)
+    window = Window.partitionBy(*key, "_salt")
+    return (
+        tagged.withColumn("_salt", salt)
+        .withColumn("_first_line", F.coalesce(F.col("_hot_first"), F.min("line_no").over(window)))
+        .drop("_salt", "_hot_first")
+    )
+
+
 def flag_lines(listed: DataFrame) -> DataFrame:
     """Add ``reasons``: the names of the broken rules, in rule order (empty when none).
 
     The parsed ``txn_date`` and ``unit_cost`` are kept beside the raw texts, so
     accepted lines are not parsed a second time.
     """
-    first_use = Window.partitionBy("file_name", "txn_id")
-    with_first = listed.withColumn("_first_line", F.min("line_no").over(first_use)).withColumns({
+    with_first = first_line_of_key(listed).withColumns({
         "txn_date": C.parse_sale_date("date_text"),
         "unit_cost": C.parse_unit_cost("unitcost"),
     })

@@ -175,3 +175,22 @@ def test_sale_key_report(spark):
     got = {r.txn_id: (r.line_count, r.first_line_no, r.identical)
            for r in Q.sale_key_violations(Pipeline(inputs(spark, lines)).listed).collect()}
     assert got == {5: (2, 1, True), 6: (2, 3, False)}
+
+
+def test_duplicate_keys_are_exact_when_one_key_is_hot(spark):
+    # Made-up lines: one transaction number reused on half of a file's lines, a few
+    # re-sent pairs in two files, and otherwise unique numbers.
+    lines = []
+    for n in range(1, 3001):
+        txn = 1 if n % 2 == 0 else (n // 7 if n % 5 == 0 else 100_000 + n)
+        lines.append(line(file_name="f1.csv", line_no=n, txn_id=txn))
+    lines += [line(file_name="f2.csv", line_no=n, txn_id=n // 2) for n in range(1, 41)]
+    first = {}
+    for r in lines:
+        first.setdefault((r[0], r[2]), r[1])
+        first[(r[0], r[2])] = min(first[(r[0], r[2])], r[1])
+    expected = {(r[0], r[1]) for r in lines if r[1] > first[(r[0], r[2])]}
+    flagged = Q.flag_lines(Pipeline(inputs(spark, lines)).listed)
+    got = {(r.file_name, r.line_no) for r in flagged.where(F.array_contains("reasons", "duplicate_key")).collect()}
+    assert got == expected
+    assert flagged.count() == len(lines)
