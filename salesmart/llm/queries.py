@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import mixing, packing, pii, sharding, simhash
+from salesmart.llm import epsilon_join, mixing, packing, pii, quality, sharding, simhash, topk, toxicity
 
 SHARDS = 16
 SOURCE_EXPONENT = 0.5
@@ -85,3 +85,48 @@ def simhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near-duplicates."""
     groups = simhash.near_duplicates(_documents(spark, source_dir), words=3, radius=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def near_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, and its group."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    groups = epsilon_join.near_vectors(vectors, cosine=0.9, vector_col="embedding")
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector by integer inner product."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    found = topk.exact_top_k(vectors.where(finite).withColumn("whole", whole), F.col("vec_id") % 100 == 0, k=10, vector_col="whole")
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def _labelled(spark: SparkSession, source_dir: str, label: str) -> DataFrame:
+    """``doc_id, text, label`` of the documents that have labels."""
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", F.col(label).alias("label"))
+    return _documents(spark, source_dir).select("doc_id", "text").join(labels, "doc_id")
+
+
+def _part(of: int) -> Column:
+    """A fixed part number below ``of`` for every document."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's quality score, by a model trained on three quarters of the labels."""
+    model = quality.fit(_labelled(spark, source_dir, "quality").where(_part(4) != 2))
+    scores = quality.scored(_documents(spark, source_dir).select("doc_id", "text"), model)
+    return scores.select("doc_id", (_part(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model trained on four fifths of the labels."""
+    return toxicity.fit(_labelled(spark, source_dir, "toxic").where(_part(5) != 0))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's toxicity score, by a model trained on four fifths of the labels."""
+    scores = quality.scored(_documents(spark, source_dir).select("doc_id", "text"), toxicity_model(spark, source_dir))
+    return scores.select("doc_id", (_part(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
