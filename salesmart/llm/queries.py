@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import epsilon_join, mixing, packing, pii, quality, sharding, simhash, topk, toxicity
+from salesmart.llm import epsilon_join, mixing, packing, pii, quality, repeats, sharding, simhash, topk, toxicity
 
 SHARDS = 16
 SOURCE_EXPONENT = 0.5
@@ -41,13 +41,14 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixing.mixed(_documents(spark, source_dir), SOURCE_EXPONENT)
 
 
-def _tokenizer_file() -> str:
+def tokenizer_file() -> str:
+    """The vocabulary used for packing, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences of 2048 tokens."""
-    return piece_digests(packing.packed(_documents(spark, source_dir), _tokenizer_file()))
+    return piece_digests(packing.packed(_documents(spark, source_dir), tokenizer_file()))
 
 
 def piece_digests(pieces: DataFrame) -> DataFrame:
@@ -130,3 +131,15 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's toxicity score, by a model trained on four fifths of the labels."""
     scores = quality.scored(_documents(spark, source_dir).select("doc_id", "text"), toxicity_model(spark, source_dir))
     return scores.select("doc_id", (_part(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes that occur twice anywhere."""
+    cut = repeats.without_repeats(_documents(spark, source_dir), length=200, keep_first=False)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
