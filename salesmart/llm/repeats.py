@@ -13,7 +13,8 @@ whatever surrounds them, and most runs of a corpus share their gram with no othe
    suffixes that share their first ``length`` bytes, the previous smaller position in
    suffix order is the earlier match, and the next one the later match.
 3. A gram with very many different runs is dealt out over several tasks. Each sorts
-   its own suffixes, and what is left unmatched is compared by counting windows.
+   its own suffixes. The windows left unmatched are cut into runs again, this time by
+   a gram nearly as long as a window, and only those that share one are counted.
 """
 
 from __future__ import annotations
@@ -44,15 +45,15 @@ def _joined(hashes: np.ndarray, size: int, step: int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def _hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every gram and of every window of ``data``."""
+def _hashes(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every string of ``gram`` bytes and of every window of ``data``."""
     hashes, size, grams = _BYTES[data], 1, None
-    while size < length:
-        if size == _GRAM:
-            grams = hashes
-        step = min(size, length - size)
-        hashes, size = _joined(hashes, size, step), size + step
-    return (hashes if grams is None else grams) * np.uint64(_MIX), hashes
+    for end in (gram, length):
+        while size < end:
+            step = min(size, end - size)
+            hashes, size = _joined(hashes, size, step), size + step
+        grams = hashes * np.uint64(_MIX) if grams is None else grams
+    return grams, hashes
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -70,7 +71,7 @@ def _runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 5
-    grams, windows = _hashes(data, length)
+    grams, windows = _hashes(data, length, _GRAM)
     least = _smallest(grams, length - _GRAM + 1)
     owner = np.repeat(np.arange(len(texts)), sizes)
     inside = owner[: len(windows)] == owner[length - 1 :]
@@ -141,13 +142,17 @@ def _compare(rows: pd.DataFrame, length: int, keep_first: bool) -> Iterator[pd.D
     if len(found):
         begin, end = _spans(found, length)
         of = owner[begin]
-        yield pd.DataFrame({"id": ids[of], "start": starts[of] + begin - begins[of], "end": starts[of] + end - begins[of], "gram": 0, "window": 0})
+        yield pd.DataFrame({"id": ids[of], "start": starts[of] + begin - begins[of], "end": starts[of] + end - begins[of], "gram": 0, "windows": None})
     left = np.flatnonzero(whole & ~earlier & (rows["tasks"].to_numpy() > 1)[owner])
     if len(left):
-        of = owner[left]
-        start = starts[of] + left - begins[of]
-        windows = _hashes(data, length)[1][left].view(np.int64)
-        yield pd.DataFrame({"id": ids[of], "start": start, "end": -1, "gram": rows["gram"].to_numpy()[of], "window": windows})
+        core = length * 9 // 10
+        cores, windows = _hashes(data, length, core)
+        least = _smallest(cores, length - core + 1)[left].view(np.int64)
+        cut = np.flatnonzero((np.diff(left) != 1) | (least[1:] != least[:-1])) + 1
+        first = np.r_[0, cut]
+        of = owner[left[first]]
+        start = starts[of] + left[first] - begins[of]
+        yield pd.DataFrame({"id": ids[of], "start": start, "end": -1, "gram": least[first], "windows": np.split(windows[left].view(np.int64), cut)})
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -196,10 +201,13 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
             yield from _compare(held, length, keep_first)
 
     compared = saved(
-        pieces.repartition("gram", "task").sortWithinPartitions("gram", "task").mapInPandas(compare, "id long, start long, end long, gram long, window long"),
+        pieces.repartition("gram", "task").sortWithinPartitions("gram", "task").mapInPandas(compare, "id long, start long, end long, gram long, windows array<long>"),
         "runs-compared",
     )
     left = compared.where("end < 0")
+    shared = left.groupBy("gram").agg(F.count("*").alias("runs")).where("runs > 1").select("gram")
+    left = left.join(shared, "gram").select("id", "gram", "start", F.posexplode("windows").alias("place", "window"))
+    left = left.withColumn("start", F.col("start") + F.col("place"))
     counts = left.groupBy("gram", "window").agg(F.count("*").alias("places"), F.min(F.struct("id", "start")).alias("first")).where("places > 1")
     across = left.join(counts, ["gram", "window"])
     if keep_first:
