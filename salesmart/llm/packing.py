@@ -9,6 +9,7 @@ sequence can be shorter than ``length``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,36 +22,46 @@ from tokenizers import Tokenizer
 from salesmart.llm.storage import saved
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row's place in its task in the low 33 bits
-_MOST_WORDS = 400_000
+_MOST_WORDS = 200_000
 _KEPT_LENGTH = 64
+_ENDING = re.compile(r"(?<=[^\W\d_])([.,;:!?*&%$#]+)(?=\s|$)")
 
 
 class CachedTokenizer:
     """Encodes texts word by word and remembers frequent words.
 
-    For tokenizers that split at white space before anything else and drop it, a
-    text's tokens are those of its words in order, so each word is encoded once.
+    For tokenizers that treat lower and upper case alike, split at white space and
+    between letters and punctuation before anything else, and drop white space: a
+    text's tokens are then those of its parts in order, and each part is encoded once.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._words: dict[str, bytes] = {"": b""}
 
+    def _parts(self, text: str) -> list[str]:
+        """Split at blanks and line ends, and before punctuation that ends a word."""
+        if "<|" not in text:  # else it may hold a special token, which is matched as it stands
+            text = _ENDING.sub(r" \1", text.lower() if text.isascii() else text)
+        return text.replace("\n", " ").split(" ")
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of every text as little-endian unsigned 32-bit integers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = [self._parts(t) for t in texts]
         words = self._words
         if len(words) > _MOST_WORDS:
             words.clear()
             words[""] = b""
         new = list(set().union(*split).difference(words)) if split else []
-        long = {}
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
+        for i in range(0, len(new), 4000):
+            part = new[i : i + 4000]
             for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                (words if len(word) <= _KEPT_LENGTH else long)[word] = np.array(found.ids, "<u4").tobytes()
-        known = {**words, **long} if long else words
-        return [b"".join(map(known.__getitem__, s)) for s in split]
+                words[word] = np.array(found.ids, "<u4").tobytes()
+        encoded = [b"".join(map(words.__getitem__, s)) for s in split]
+        for word in new:
+            if len(word) > _KEPT_LENGTH:
+                del words[word]
+        return encoded
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,7 +12,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def test_round_trip(spark):
-    texts = [*odd_texts(), "don't  stop\x1cnow or never", "a<|endoftext|>b", "é ́x", "ΑΣ ΑΣ."]
+    texts = [*odd_texts(), "don't  stop\x1cnow or never", "a<|endoftext|>b", "é ́x", "ΑΣ ΑΣ. x².", "The<|ENDOFTEXT|> END. don'T, a1.", "a&&& b$$$,\tc! e&& ǅ.", "A.B.C. x́. I'M."]
     rows = packed(documents(spark, texts), FILE, length=64).collect()
     tokenizer = Tokenizer.from_file(FILE)
     pieces, filled = {}, {}
