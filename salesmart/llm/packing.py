@@ -9,9 +9,11 @@ sequence can be shorter than ``length``.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -24,25 +26,42 @@ from salesmart.llm.storage import saved
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row's place in its task in the low 33 bits
 _MOST_WORDS = 200_000
 _KEPT_LENGTH = 64
-_ENDING = re.compile(r"(?<=[^\W\d_])([.,;:!?*&%$#]+)(?=\s|$)")
+_ENDING = re.compile(r"([.,;:!?*&%$#](?<=[^\W\d_].)[.,;:!?*&%$#]*)(?=\s|$)")
+
+
+def _byte_letters() -> str:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, all others for the next free ones from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    free = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(free)) for b in range(256))
 
 
 class CachedTokenizer:
     """Encodes texts word by word and remembers frequent words.
 
-    For tokenizers that treat lower and upper case alike, split at white space and
-    between letters and punctuation before anything else, and drop white space: a
-    text's tokens are then those of its parts in order, and each part is encoded once.
+    For byte-level tokenizers that normalise to NFC and lower case, split at white
+    space and between letters and punctuation before anything else, and drop white
+    space: a text's tokens are then those of its parts in order, and each part is
+    encoded once. Parts of lower-case letters go straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
+        self._letters = str.maketrans(dict(enumerate(_byte_letters())))
         self._words: dict[str, bytes] = {"": b""}
 
     def _parts(self, text: str) -> list[str]:
         """Split at blanks and line ends, and before punctuation that ends a word."""
         if "<|" not in text:  # else it may hold a special token, which is matched as it stands
-            text = _ENDING.sub(r" \1", text.lower() if text.isascii() else text)
+            lower = text.lower()
+            if "Σ" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower):
+                text = lower
+            text = _ENDING.sub(r" \1", text)
         return text.replace("\n", " ").split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -53,8 +72,15 @@ class CachedTokenizer:
             words.clear()
             words[""] = b""
         new = list(set().union(*split).difference(words)) if split else []
-        for i in range(0, len(new), 4000):
-            part = new[i : i + 4000]
+        other = []
+        for word in new:
+            if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+                pieces = self._model.tokenize(word.encode().decode("latin-1").translate(self._letters))
+                words[word] = np.array([p.id for p in pieces], "<u4").tobytes()
+            else:
+                other.append(word)
+        for i in range(0, len(other), 4000):
+            part = other[i : i + 4000]
             for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 words[word] = np.array(found.ids, "<u4").tobytes()
         encoded = [b"".join(map(words.__getitem__, s)) for s in split]
