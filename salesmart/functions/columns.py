@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from salesmart.schemas import MONEY, UNIT_COST
 
 # Sale dates: 1-2 digit month, '/', 1-2 digit day, '/', 4-digit year, nothing else.
-SALE_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+SALE_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 SALE_DATE_FORMAT = "M/d/yyyy"
 
 # Hire dates: capitalised English month abbreviation, 1-2 digit day, 4-digit year.
-HIRE_DATE_SHAPE = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2} [0-9]{4}$"
+HIRE_DATE_SHAPE = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2} [0-9]{4}\z"
 HIRE_DATE_FORMAT = "MMM d yyyy"
 
+# The patterns end in \z, as $ would also allow a final line break.
 # Unit prices: digits, optionally '.' and one or two digits.
-MONEY_SHAPE = r"^[0-9]+(\.[0-9]{1,2})?$"
+MONEY_SHAPE = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 # Texts that mean "no unit price" in a landing file.
 MISSING_COST_TEXTS = ["", "NA"]
@@ -60,9 +61,14 @@ def cost_is_bad(text: Column | str) -> Column:
 
 
 def parse_unit_cost(text: Column | str) -> Column:
-    """Exact ``decimal(12,2)`` for well-formed prices, otherwise null; never rounds."""
+    """Exact ``decimal(12,2)`` for well-formed prices, otherwise null; never rounds.
+
+    A well-formed price with too many digits stops the job: as null it would
+    silently lose its line.
+    """
     text = _col(text)
-    return F.when(text.rlike(MONEY_SHAPE), text.try_cast(UNIT_COST))
+    too_wide = F.raise_error(F.concat(F.lit("unit price has too many digits: "), text)).cast(UNIT_COST)
+    return F.when(text.rlike(MONEY_SHAPE), F.coalesce(text.try_cast(UNIT_COST), too_wide))
 
 
 def impute_unit_cost(text: Column | str) -> Column:

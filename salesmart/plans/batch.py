@@ -2,8 +2,8 @@
 
 Every job takes ``(spark, source_dir)``, reads the raw tables under
 ``source_dir`` (``txn_rows``, ``rep_roster``, ``file_manifest`` and
-``country_regions`` as Parquet), and returns a lazy DataFrame. Nothing is
-collected; the caller decides whether to show, write or count the result.
+``country_regions`` as Parquet), and returns a DataFrame. Jobs that need the
+validated lines more than once first stage them; the others stay lazy.
 """
 
 from __future__ import annotations
@@ -27,16 +27,22 @@ def pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
     return Pipeline(read_inputs(spark, source_dir))
 
 
+def single_pass(spark: SparkSession, source_dir: str) -> Pipeline:
+    """The same pipeline for jobs that use the validated lines once: they are not staged."""
+    inputs = read_inputs(spark, source_dir)
+    return Pipeline(inputs, flagged=Q.flag_lines(Q.listed_lines(inputs.txn_rows, inputs.file_manifest)))
+
+
 # Load rules and data checks -------------------------------------------------
 
 def quarantine_bad_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listed lines that break a load rule, with every rule they break."""
-    return pipeline(spark, source_dir).rejects
+    return single_pass(spark, source_dir).rejects
 
 
 def accepted_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed lines that pass every load rule; the input of all dimensions and sales."""
-    return pipeline(spark, source_dir).accepted
+    return single_pass(spark, source_dir).accepted
 
 
 def validate_sale_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,7 +67,7 @@ def check_rep_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_rep_reference(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted sales by reps missing from the rep dimension."""
-    return pipeline(spark, source_dir).unknown_reps
+    return single_pass(spark, source_dir).unknown_reps
 
 
 def check_money_precision(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,12 +77,12 @@ def check_money_precision(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ambiguous_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product names sold at more than one price."""
-    return Q.ambiguous_product_prices(pipeline(spark, source_dir).accepted)
+    return Q.ambiguous_product_prices(single_pass(spark, source_dir).accepted)
 
 
 def customer_country_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers named with several countries, and the one the warehouse keeps."""
-    return Q.customer_country_conflicts(pipeline(spark, source_dir).accepted)
+    return Q.customer_country_conflicts(single_pass(spark, source_dir).accepted)
 
 
 def check_export_fit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,7 +130,7 @@ def raw_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each accepted line's exact total."""
-    return FT.line_totals(pipeline(spark, source_dir).accepted)
+    return FT.line_totals(single_pass(spark, source_dir).accepted)
 
 
 def format_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,7 +189,7 @@ def lookup_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's first accepted line and number of lines."""
-    return R.customer_first_seen(pipeline(spark, source_dir).accepted)
+    return R.customer_first_seen(single_pass(spark, source_dir).accepted)
 
 
 def normalize_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,12 +356,12 @@ def _numbered(section: str, df: DataFrame, order) -> DataFrame:
 
 def approx_customers_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct customers per product name."""
-    return A.approx_customers_per_product(pipeline(spark, source_dir).accepted)
+    return A.approx_customers_per_product(single_pass(spark, source_dir).accepted)
 
 
 def approx_active_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buying customers per month."""
-    return A.approx_active_customers_by_month(pipeline(spark, source_dir).accepted)
+    return A.approx_active_customers_by_month(single_pass(spark, source_dir).accepted)
 
 
 def approx_sale_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -365,4 +371,4 @@ def approx_sale_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers holding at least one percent of accepted lines."""
-    return A.heavy_customers(pipeline(spark, source_dir).accepted, 0.01)
+    return A.heavy_customers(single_pass(spark, source_dir).accepted, 0.01)

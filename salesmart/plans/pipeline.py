@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from salesmart.operators import dimensions as D
 from salesmart.operators import facts as FT
 from salesmart.operators import quality as Q
-from salesmart.session import materialize
+from salesmart.session import staged
 from salesmart.sources.tables import Inputs
 
 
@@ -36,9 +36,9 @@ class Pipeline:
 
     @cached_property
     def flagged(self) -> DataFrame:
-        """Listed lines with their broken rules, materialized once: every
-        dimension, the sales rows and the rejects are derived from it."""
-        return materialize(Q.flag_lines(self.listed))
+        """Listed lines with their broken rules, staged once: every dimension,
+        the sales rows and the rejects are derived from it."""
+        return staged(Q.flag_lines(self.listed), "flagged-lines")
 
     @cached_property
     def rejects(self) -> DataFrame:

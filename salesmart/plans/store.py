@@ -28,6 +28,7 @@ from salesmart.operators import dimensions as D
 from salesmart.operators import facts as FT
 from salesmart.operators import quality as Q
 from salesmart.plans.pipeline import Pipeline
+from salesmart.schemas import SALES
 from salesmart.session import new_run_id, path_exists, remove_own_folder, scratch_dir
 from salesmart.sources.tables import Inputs, read_inputs
 
@@ -108,9 +109,9 @@ def load_store(spark: SparkSession, inputs: Inputs, root: str, on_error: str = "
     out = wh.version_dir(run_id)
     staging = f"{out}/_staging_lines"
     try:
-        flagged = _stage_validated_lines(spark, inputs, staging)
         if on_error == "fail":
-            Q.require_no_rejects(flagged)
+            Q.require_no_rejects(Q.flag_lines(Q.listed_lines(inputs.txn_rows, inputs.file_manifest)))
+        flagged = _stage_validated_lines(spark, inputs, staging)
         p = Pipeline(inputs, match_price, flagged=flagged)
         tables = {
             "rejects": _write(p.rejects, f"{out}/rejects"),
@@ -138,7 +139,7 @@ def load_store(spark: SparkSession, inputs: Inputs, root: str, on_error: str = "
 
 def _write_facts(spark: SparkSession, out: str, tables: dict[str, str]) -> dict[str, str]:
     """Write both fact tables from the stored sales (every year partition) and dimensions."""
-    sales = spark.read.parquet(tables["sales"])
+    sales = spark.read.schema(SALES).parquet(tables["sales"])
     customers = spark.read.parquet(tables["customers"])
     products = spark.read.parquet(tables["products"])
     reps = spark.read.parquet(tables["reps"])
@@ -174,7 +175,8 @@ def table_counts(spark: SparkSession, tables: dict[str, str], with_revenue: bool
     """Row counts (and optionally revenue totals) of stored tables, one row each."""
     parts = []
     for name, path in tables.items():
-        df = spark.read.parquet(path)
+        # Without accepted sales no year is written, and no schema can be read.
+        df = spark.read.schema(SALES).parquet(path) if name == "sales" else spark.read.parquet(path)
         measures = [F.count(F.lit(1)).alias("row_count")]
         if with_revenue:
             measures.append(F.sum("total_revenue").cast("decimal(18,2)").alias("total_revenue"))
@@ -210,7 +212,7 @@ def append_sales(spark: SparkSession, root: str, new_sales: DataFrame) -> DataFr
     """
     wh = Warehouse(spark, root)
     sales_path = wh.current()["sales"]
-    stored = spark.read.parquet(sales_path)
+    stored = spark.read.schema(SALES).parquet(sales_path)
     keys = ["file_name", "sale_id"]
     clash = new_sales.select(*keys).join(stored.select(*keys), keys, "left_semi").limit(1).collect()
     if clash:
@@ -221,7 +223,7 @@ def append_sales(spark: SparkSession, root: str, new_sales: DataFrame) -> DataFr
     new_sales.select(*FT.SALES_COLUMNS).sortWithinPartitions("year").write.mode("append").partitionBy(
         "year"
     ).parquet(sales_path)
-    return spark.read.parquet(sales_path)
+    return spark.read.schema(SALES).parquet(sales_path)
 
 
 def replace_sales_years(spark: SparkSession, root: str, late_sales: DataFrame, all_sales: DataFrame
@@ -239,7 +241,7 @@ def replace_sales_years(spark: SparkSession, root: str, late_sales: DataFrame, a
     replacement = all_sales.where(F.col("year").isin(replaced))
     (replacement.select(*FT.SALES_COLUMNS).sortWithinPartitions("year").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(sales_path))
-    return year_summary(spark.read.parquet(sales_path)).withColumn(
+    return year_summary(spark.read.schema(SALES).parquet(sales_path)).withColumn(
         "replaced", F.col("year").isin(replaced)
     )
 
@@ -255,7 +257,7 @@ def merge_sales_file(spark: SparkSession, root: str, file_name: str, corrected:
     """
     wh = Warehouse(spark, root)
     sales_path = wh.current()["sales"]
-    stored = spark.read.parquet(sales_path)
+    stored = spark.read.schema(SALES).parquet(sales_path)
     corrected = corrected.select(*FT.SALES_COLUMNS).where(F.col("file_name") == F.lit(file_name))
     # Calendar years are a small bounded set; they are fixed before anything is rewritten.
     affected = stored.where(F.col("file_name") == F.lit(file_name)).select("year").union(corrected.select("year"))
@@ -273,7 +275,7 @@ def merge_sales_file(spark: SparkSession, root: str, file_name: str, corrected:
             remove_own_folder(spark, staging)
     if emptied:
         _empty_partitions(spark, sales_path, emptied)
-    return spark.read.parquet(sales_path)
+    return spark.read.schema(SALES).parquet(sales_path)
 
 
 def _empty_partitions(spark: SparkSession, sales_path: str, years: list[int]) -> None:
@@ -292,7 +294,7 @@ def build_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_normalized_store_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load stage into a fresh folder; one row per year partition with count and revenue."""
     tables = load_store(spark, read_inputs(spark, source_dir), scratch_dir(spark, "warehouse"))
-    return year_summary(spark.read.parquet(tables["sales"]))
+    return year_summary(spark.read.schema(SALES).parquet(tables["sales"]))
 
 
 def build_fact_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,6 +57,19 @@ def materialize(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as compressed Parquet that several later steps read with their own columns.
+
+    The folder lies under the checkpoint folder and is deleted when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_run_id() -> str:
     """A sortable, unique identifier for one job run."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"

@@ -87,3 +87,17 @@ def test_replace_years_rewrites_only_touched_years(spark, scratch):
     result = {r.year: (r.sale_count, r.replaced) for r in S.replace_sales_years(spark, scratch, late, p.sales).collect()}
     assert result == {2019: (6, False), 2020: (6, True), 2021: (6, False), 2022: (6, False)}
     assert sorted(os.listdir(f"{path}/year=2019")) == untouched
+
+
+def test_warehouse_without_accepted_sales_has_all_tables(spark, scratch):
+    counts = {r.table_name: r.row_count for r in S.build_warehouse(spark, inputs(spark, [line(date_text="bad")]), scratch).collect()}
+    assert len(counts) == 9 and counts["rejects"] == 1 and counts["sales"] == counts["product_facts"] == 0
+
+
+def test_price_with_too_many_digits_stops_the_load(spark, scratch):
+    with pytest.raises(Exception, match="too many digits: 12345678901"):
+        S.build_warehouse(spark, inputs(spark, [line(unitcost="12345678901")]), scratch)
+
+
+def test_price_ending_in_a_line_break_is_rejected(spark):
+    assert Pipeline(inputs(spark, [line(unitcost="2.50\n")])).rejects.count() == 1
