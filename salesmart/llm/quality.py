@@ -69,11 +69,11 @@ def fit(texts: DataFrame, sample: int = 4000, size: int = 10, epochs: int = 8, r
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.unique([b for w in t.lower().split() for b in word_buckets(w)], return_counts=True) for t in batch["text"]]
-            yield pd.DataFrame({"label": batch["label"], "buckets": [b.astype(np.int32) for b, _ in found], "shares": [(n / max(1, n.sum())).astype(np.float32) for _, n in found]})
+            yield pd.DataFrame({"label": batch["label"], "buckets": [b.astype(np.int32).tobytes() for b, _ in found], "shares": [(n / max(1, n.sum())).astype(np.float32).tobytes() for _, n in found]})
 
-    rows = chosen.mapInPandas(count, "label int, buckets array<int>, shares array<float>").toPandas()
+    rows = chosen.mapInPandas(count, "label int, buckets binary, shares binary").toPandas()
     labels = rows["label"].to_numpy()
-    counted = [(np.array(b, np.int64), np.array(n, np.float32)) for b, n in zip(rows["buckets"], rows["shares"])]
+    counted = [(np.frombuffer(b, np.int32), np.frombuffer(n, np.float32)) for b, n in zip(rows["buckets"], rows["shares"])]
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / size, 1 / size, (_BUCKETS, size)).astype(np.float32)
     layer, bias = np.zeros((2, size), np.float32), np.zeros(2, np.float32)
