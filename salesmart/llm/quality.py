@@ -56,6 +56,17 @@ class QualityModel:
             yield 1 / (1 + np.exp(-np.array(margins, dtype=np.float64)))
 
 
+def labelled_sample(texts: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``size`` labelled texts with the smallest hashes, copies once, as ``text, label``.
+
+    The hashes alone are sorted first, so only the texts of the sample are shuffled.
+    """
+    labelled = texts.where("label is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
+    hashed = labelled.withColumn("_hash", F.xxhash64("text", F.lit(seed)))
+    last = hashed.select("_hash").distinct().orderBy("_hash").limit(size).agg(F.max("_hash")).first()[0]
+    return hashed.where(F.col("_hash") <= F.lit(last)).dropDuplicates(["_hash"]).orderBy("_hash").select("text", "label")
+
+
 def fit(texts: DataFrame, sample: int = 4000, size: int = 10, epochs: int = 8, rate: float = 0.5, seed: int = 0) -> QualityModel:
     """Train on ``texts`` (``text, label`` with label 0 or 1).
 
@@ -63,8 +74,7 @@ def fit(texts: DataFrame, sample: int = 4000, size: int = 10, epochs: int = 8, r
     copies once. Rows with a null label are left out. Without rows, or with only
     one label among them, every text scores the share of label 1 (0.5 without rows).
     """
-    chosen = texts.where("label is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
-    chosen = chosen.withColumn("_order", F.xxhash64("text", F.lit(seed))).dropDuplicates(["_order"]).orderBy("_order").limit(sample)
+    chosen = labelled_sample(texts, sample, seed)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

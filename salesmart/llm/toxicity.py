@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.quality import labelled_sample
 from salesmart.llm.words import WordTable
 
 _ORDER = 4
@@ -226,8 +227,7 @@ def fit(texts: DataFrame, sample: int = 20_000, landmarks: int = 200, most_words
     copies once. Rows with a null label are left out. Without telling words among
     them, every text scores about the share of toxic rows (0.5 without rows).
     """
-    chosen = texts.where("label is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
-    chosen = chosen.withColumn("_order", F.xxhash64("text", F.lit(seed))).dropDuplicates(["_order"]).orderBy("_order").limit(sample).drop("_order")
+    chosen = labelled_sample(texts, sample, seed)
     chosen = chosen.repartition(chosen.sparkSession.sparkContext.defaultParallelism).persist()
     try:
         sizes = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
