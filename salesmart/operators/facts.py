@@ -110,6 +110,28 @@ def resolve_sales(accepted: DataFrame, products: DataFrame, customers: DataFrame
     )
 
 
+def plain_sales(accepted: DataFrame) -> DataFrame:
+    """Accepted lines as sales under their product names, for answers that need no product or customer id."""
+    return accepted.select(
+        F.col("txn_id").alias("sale_id"),
+        "txn_date",
+        "product_name",
+        "rep_id",
+        "quantity",
+        C.line_total("quantity", "unit_cost").alias("total_cost"),
+        "file_name",
+        F.year("txn_date").alias("year"),
+    )
+
+
+def monthly_product_totals(sales: DataFrame) -> DataFrame:
+    """Monthly revenue and units per product name: the product facts summed over ids and countries."""
+    return sales.groupBy("product_name", "year", F.month("txn_date").alias("month")).agg(
+        C.money_sum("total_cost").alias("total_revenue"),
+        F.sum("quantity").cast("long").alias("total_units_sold"),
+    )
+
+
 def sales_rows(resolved: DataFrame) -> DataFrame:
     """Only the stored sales columns."""
     return resolved.select(*SALES_COLUMNS)
@@ -160,13 +182,10 @@ def rep_facts(sales: DataFrame, reps: DataFrame) -> DataFrame:
     )
 
 
-def sales_star_rows(sales: DataFrame, products: DataFrame, customers: DataFrame,
-                    country_dim: DataFrame) -> DataFrame:
+def sales_star_rows(resolved: DataFrame, country_dim: DataFrame) -> DataFrame:
     """One wide row per sale with product, customer, country and region labels."""
     return (
-        sales.join(products.select("product_id", "product_name", "unit_cost"), "product_id", "left")
-        .join(customers.select("customer_id", "customer_name", "country_id"), "customer_id", "left")
-        .join(country_dim.select("country_id", "country_name", "region"), "country_id", "left")
+        resolved.join(country_dim.select("country_id", "country_name", "region"), "country_id", "left")
         .select(
             "file_name",
             "sale_id",

@@ -2,15 +2,10 @@
 
 All row rules are evaluated in one pass. The only rule that needs other rows
 is the duplicate sale key, a line whose (file, transaction number) was already
-used by an earlier line of the same file; it is found with a ``min`` window
-over that key. The window shuffles the lines once (an aggregation joined back
-would shuffle them twice). A hot file spreads over all of its transaction
-numbers; a transaction number that itself holds more than 1/``HOT_KEY_SHARE``
-of all lines is found by a map-side combined count, takes its first line from
-that count (a broadcast of at most ``HOT_KEY_SHARE`` rows), and is salted in
-the window so its lines spread over many tasks. The parsing runs after the
-shuffle, so it is spread over all tasks even when one input file holds most
-lines.
+used by an earlier line of the same file. One aggregation over the key columns
+finds the few keys used twice or more, and their first lines are joined back.
+Adaptive execution broadcasts these keys when they are few, and otherwise splits
+the lines of a key that holds very many of them.
 """
 
 from __future__ import annotations
@@ -33,12 +28,6 @@ RULES = [
     "duplicate_key",
 ]
 
-# A sale key is hot when it holds more than 1/HOT_KEY_SHARE of all lines; hot keys are
-# broadcast, so there are at most HOT_KEY_SHARE of them.
-HOT_KEY_SHARE = 1024
-# Number of window partitions a hot key's lines are spread over.
-HOT_KEY_SALT = 64
-
 # Raw transaction columns that must be present, in report order.
 REQUIRED_COLUMNS = ["txn_id", "date_text", "cust", "prod", "qty", "unitcost", "country", "rep_id"]
 
@@ -58,19 +47,13 @@ def listed_lines(txn_rows: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def first_line_of_key(listed: DataFrame) -> DataFrame:
-    """Add ``_first_line``: the smallest ``line_no`` of the line's (file, transaction number)."""
+    """Add ``_first_line``: the smallest ``line_no`` that uses the line's (file, transaction number).
+
+    It is null for numbers used once.
+    """
     key = ["file_name", "txn_id"]
-    per_key = listed.groupBy(*key).agg(F.count(F.lit(1)).alias("_lines"), F.min("line_no").alias("_hot_first"))
-    total = listed.agg(F.count(F.lit(1))).scalar()
-    hot = per_key.where(F.col("_lines") * HOT_KEY_SHARE > total).select(*key, "_hot_first")
-    tagged = listed.join(F.broadcast(hot), key, "left")
-    salt = F.when(F.col("_hot_first").isNotNull(), F.pmod(F.col("line_no"), F.lit(HOT_KEY_SALT))).otherwise(0)
-    window = Window.partitionBy(*key, "_salt")
-    return (
-        tagged.withColumn("_salt", salt)
-        .withColumn("_first_line", F.coalesce(F.col("_hot_first"), F.min("line_no").over(window)))
-        .drop("_salt", "_hot_first")
-    )
+    per_key = listed.groupBy(*key).agg(F.count(F.lit(1)).alias("_lines"), F.min("line_no").alias("_first_line"))
+    return listed.join(per_key.where("_lines > 1").drop("_lines"), key, "left")
 
 
 def flag_lines(listed: DataFrame) -> DataFrame:
@@ -92,7 +75,7 @@ def flag_lines(listed: DataFrame) -> DataFrame:
         "missing_product": F.col("prod").isNull(),
         "missing_country": F.col("country").isNull(),
         "missing_rep": F.col("rep_id").isNull(),
-        "duplicate_key": F.col("line_no") > F.col("_first_line"),
+        "duplicate_key": F.coalesce(F.col("line_no") > F.col("_first_line"), F.lit(False)),
     }
     reasons = F.array_compact(F.array(*[F.when(checks[name], F.lit(name)) for name in RULES]))
     return with_first.withColumn("reasons", reasons).drop("_first_line")
@@ -103,6 +86,38 @@ def rejected_lines(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.size("reasons") > 0).select("file_name", "line_no", "txn_id", "reasons")
 
 
+def rejects_by_rule(rejects: DataFrame) -> DataFrame:
+    """Per landing file and broken rule, the number of rejected lines; a line counts under each of its rules."""
+    broken = rejects.select("file_name", F.explode("reasons").alias("rule"))
+    return broken.groupBy("file_name", "rule").agg(F.count(F.lit(1)).alias("line_count"))
+
+
+def name_variants(accepted: DataFrame) -> DataFrame:
+    """Customer, product and country names that differ from another only in case or spacing.
+
+    ``first_name`` is the spelling among the variants that was used first.
+    """
+    columns = {"cust": "customer_name", "prod": "product_name", "country": "country"}
+    named = F.array(*[F.struct(F.lit(k).alias("column_name"), F.col(c).alias("name")) for k, c in columns.items()])
+    spellings = (
+        accepted.select(F.inline(named), "file_rank", "line_no", C.line_total("quantity", "unit_cost").alias("_total"))
+        .groupBy("column_name", "name")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            C.money_sum("_total").alias("revenue"),
+            F.min(F.struct("file_rank", "line_no")).alias("_first"),
+        )
+        .withColumn("_folded", F.upper(F.regexp_replace(F.trim("name"), " +", " ")))
+    )
+    alike = Window.partitionBy("column_name", "_folded")
+    return (
+        spellings.withColumn("first_name", F.min_by("name", "_first").over(alike))
+        .withColumn("_spellings", F.count(F.lit(1)).over(alike))
+        .where("_spellings > 1")
+        .select("column_name", "name", "first_name", "line_count", "revenue")
+    )
+
+
 def accepted_lines(flagged: DataFrame) -> DataFrame:
     """Typed lines breaking no rule; the input of every dimension and of the sales table."""
     return flagged.where(F.size("reasons") == 0).select(
@@ -256,8 +271,3 @@ def export_fit_violations(product_facts: DataFrame, rep_facts: DataFrame, money_
 def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
     """Key values held by more than one row (a primary-key check)."""
     return df.groupBy(*key).count().where(F.col("count") > 1)
-
-
-def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-null ``key`` has no parent row (a foreign-key check)."""
-    return child.where(F.col(key).isNotNull()).join(parent.select(key), key, "left_anti")

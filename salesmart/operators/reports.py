@@ -212,10 +212,49 @@ def customer_revenue(sales: DataFrame, customers: DataFrame, countries: DataFram
 
 def reps_without_sales(reps: DataFrame, sales: DataFrame) -> DataFrame:
     """Rep dimension rows with no sale at all."""
-    idle = reps.join(sales.select("rep_id"), "rep_id", "left_anti")
+    idle = reps.join(sales.select("rep_id").distinct(), "rep_id", "left_anti")
     return idle.select("rep_id", C.rep_display_name("first_name", "last_name").alias("rep_name"), "region")
 
 
+def rep_commissions(rep_facts: DataFrame, reps: DataFrame) -> DataFrame:
+    """Every rep fact with the commission it earns; the rate is a percentage of revenue, null if unknown."""
+    commission = F.col("total_revenue").cast("double") * F.col("commission_rate") / 100
+    return rep_facts.join(reps.select("rep_id", "commission_rate"), "rep_id").select(
+        "rep_id", "rep_name", "year", "quarter", "total_revenue", "commission_rate", commission.alias("commission")
+    )
+
+
+def product_price_changes(accepted: DataFrame) -> DataFrame:
+    """Each product's prices with the first and last sale date they were charged."""
+    return accepted.groupBy("product_name", "unit_cost").agg(
+        F.min("txn_date").alias("first_sale"), F.max("txn_date").alias("last_sale")
+    )
+
+
+def customer_retention(accepted: DataFrame) -> DataFrame:
+    """Per country and year: customers who bought, and how many of them bought in the next year too.
+
+    A customer counts in the country of its first line. What the latest year's
+    customers do next is unknown, so its retention is null.
+    """
+    customers = accepted.groupBy("customer_name").agg(
+        F.min_by("country", F.struct("file_rank", "line_no")).alias("country_name"),
+        F.collect_set(F.year("txn_date")).alias("_years"),
+    )
+    latest = accepted.agg(F.max(F.year("txn_date"))).scalar()
+    returned = F.when(F.col("year") < latest, F.col("_returned"))
+    return (
+        customers.withColumn("year", F.explode("_years"))
+        .groupBy("country_name", "year")
+        .agg(
+            F.count(F.lit(1)).alias("active_customers"),
+            F.count_if(F.array_contains("_years", F.col("year") + 1)).alias("_returned"),
+        )
+        .select("country_name", "year", "active_customers", returned.alias("retained_customers"),
+                (returned / F.col("active_customers")).alias("retention_rate"))
+    )
+
+
 def customer_first_seen(accepted: DataFrame) -> DataFrame:
     """Each customer's first accepted line, that line's country and its line count."""
     order = F.struct("file_rank", "line_no")

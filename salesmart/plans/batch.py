@@ -19,6 +19,7 @@ from salesmart.operators import quality as Q
 from salesmart.operators import reports as R
 from salesmart.operators.keys import number_rows
 from salesmart.plans.pipeline import Pipeline
+from salesmart.session import staged
 from salesmart.sources.tables import read_inputs, read_table
 
 
@@ -40,6 +41,16 @@ def quarantine_bad_transactions(spark: SparkSession, source_dir: str) -> DataFra
     return single_pass(spark, source_dir).rejects
 
 
+def rejected_lines_by_file_and_rule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected lines per landing file and broken rule, to send back to the file's sender."""
+    return Q.rejects_by_rule(single_pass(spark, source_dir).rejects)
+
+
+def name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names that differ only in case or spacing and so split one party's revenue."""
+    return Q.name_variants(single_pass(spark, source_dir).accepted)
+
+
 def accepted_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed lines that pass every load rule; the input of all dimensions and sales."""
     return single_pass(spark, source_dir).accepted
@@ -99,7 +110,7 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def file_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listed file: lines, accepted, rejected and revenue added."""
-    p = pipeline(spark, source_dir)
+    p = single_pass(spark, source_dir)
     return R.file_load_audit(p.inputs.file_manifest, p.flagged)
 
 
@@ -135,12 +146,12 @@ def line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def format_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sale date as year-first and month-first text."""
-    return FT.formatted_sale_dates(pipeline(spark, source_dir).sales)
+    return FT.formatted_sale_dates(single_pass(spark, source_dir).plain_sales)
 
 
 def sale_calendar_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year, month and quarter of every sale."""
-    return FT.sale_calendar_keys(pipeline(spark, source_dir).sales)
+    return FT.sale_calendar_keys(single_pass(spark, source_dir).plain_sales)
 
 
 def rep_full_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,7 +211,7 @@ def normalize_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_star_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per sale with its product, customer, country and region."""
     p = pipeline(spark, source_dir)
-    return FT.sales_star_rows(p.sales, p.products, p.customers, p.country_dim)
+    return FT.sales_star_rows(p.resolved, p.country_dim)
 
 
 def product_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,56 +221,56 @@ def product_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rep_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarterly rep facts."""
-    return pipeline(spark, source_dir).rep_facts
+    return single_pass(spark, source_dir).rep_facts
 
 
 # Reports -------------------------------------------------------------------------------
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five products with the highest revenue over all years."""
-    return R.top_products(pipeline(spark, source_dir).product_facts, 5)
+    return R.top_products(single_pass(spark, source_dir).product_totals, 5)
 
 
 def quarterly_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per product and quarter of the latest year."""
-    return R.quarterly_product_revenue(pipeline(spark, source_dir).product_facts)
+    return R.quarterly_product_revenue(staged(single_pass(spark, source_dir).product_totals, "product-totals"))
 
 
 def product_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per product and country over the first and last year."""
     p = pipeline(spark, source_dir)
-    return R.product_country_revenue(p.product_facts, p.country_dim)
+    return R.product_country_revenue(staged(p.product_facts, "product-facts"), p.country_dim)
 
 
 def product_country_revenue_recent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per product and country over the two most recent years."""
     p = pipeline(spark, source_dir)
-    return R.product_country_revenue_recent(p.product_facts, p.country_dim, 2)
+    return R.product_country_revenue_recent(staged(p.product_facts, "product-facts"), p.country_dim, 2)
 
 
 def year_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last year of the product facts."""
-    return R.year_range(pipeline(spark, source_dir).product_facts)
+    return R.year_range(single_pass(spark, source_dir).plain_sales)
 
 
 def latest_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most recent year of the product facts."""
-    return R.latest_year(pipeline(spark, source_dir).product_facts)
+    return R.latest_year(single_pass(spark, source_dir).plain_sales)
 
 
 def sale_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Years with sales, which decide the year partitions."""
-    return R.sale_years(pipeline(spark, source_dir).sales)
+    return R.sale_years(single_pass(spark, source_dir).plain_sales)
 
 
 def product_year_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly revenue and units per product name."""
-    return R.product_year_revenue(pipeline(spark, source_dir).product_facts)
+    return R.product_year_revenue(single_pass(spark, source_dir).product_totals)
 
 
 def product_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product's yearly revenue against the year before."""
-    return R.product_revenue_growth(R.product_year_revenue(pipeline(spark, source_dir).product_facts))
+    return R.product_revenue_growth(R.product_year_revenue(single_pass(spark, source_dir).product_totals))
 
 
 def region_year_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -276,7 +287,7 @@ def country_quarter_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def territory_quarter_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per rep territory and quarter."""
-    p = pipeline(spark, source_dir)
+    p = single_pass(spark, source_dir)
     return R.territory_quarter_revenue(p.rep_facts, p.reps)
 
 
@@ -287,7 +298,7 @@ def yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, revenue and units per month."""
-    return R.monthly_revenue(pipeline(spark, source_dir).sales)
+    return R.monthly_revenue(single_pass(spark, source_dir).plain_sales)
 
 
 def customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -298,23 +309,39 @@ def customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_products_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three highest-earning products of every year."""
-    return R.top_products_per_year(pipeline(spark, source_dir).product_facts, 3)
+    return R.top_products_per_year(single_pass(spark, source_dir).product_totals, 3)
 
 
 def top_reps_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five highest-earning reps of every year."""
-    return R.top_reps_per_year(pipeline(spark, source_dir).rep_facts, 5)
+    return R.top_reps_per_year(single_pass(spark, source_dir).rep_facts, 5)
 
 
 def reps_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Roster reps with no accepted sale."""
-    p = pipeline(spark, source_dir)
-    return R.reps_without_sales(p.reps, p.sales)
+    p = single_pass(spark, source_dir)
+    return R.reps_without_sales(p.reps, p.plain_sales)
+
+
+def rep_commission_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commission that each rep earned per quarter."""
+    p = single_pass(spark, source_dir)
+    return R.rep_commissions(p.rep_facts, p.reps)
+
+
+def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last sale date of every price of a product."""
+    return R.product_price_changes(single_pass(spark, source_dir).accepted)
+
+
+def customer_retention_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per country and year who bought again in the following year."""
+    return R.customer_retention(pipeline(spark, source_dir).accepted)
 
 
 def late_arriving_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per sale month, lines that landed more than 60 days after the sale."""
-    p = pipeline(spark, source_dir)
+    p = single_pass(spark, source_dir)
     return R.late_arriving_sales(p.accepted, p.inputs.file_manifest, 60)
 
 
@@ -327,7 +354,7 @@ def analytics_report(spark: SparkSession, source_dir: str) -> DataFrame:
     and country). ``position`` orders the rows inside a section.
     """
     p = pipeline(spark, source_dir)
-    facts, country_dim = p.product_facts, p.country_dim
+    facts, country_dim = staged(p.product_facts, "product-facts"), p.country_dim
     sections = [
         R.year_range(facts).select(F.lit("year_range").alias("section"), F.lit(1).alias("position"),
                                    "start_year", "end_year"),
@@ -366,7 +393,7 @@ def approx_active_customers_by_month(spark: SparkSession, source_dir: str) -> Da
 
 def approx_sale_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile sale amount per year."""
-    return A.approx_sale_amount_quantiles(pipeline(spark, source_dir).sales)
+    return A.approx_sale_amount_quantiles(single_pass(spark, source_dir).plain_sales)
 
 
 def approx_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -425,3 +425,50 @@ WHERE CAST(timezone('UTC', f.landed_at) AS DATE) - a.txn_date > 60
 GROUP BY ALL
 """)
 
+REJECTED_LINES_BY_FILE_AND_RULE = _q("""
+SELECT file_name, rule, count(*) AS line_count
+FROM (SELECT file_name, unnest(reasons) AS rule FROM flagged) GROUP BY ALL
+""")
+
+REP_COMMISSION_BY_QUARTER = _q("""
+SELECT f.rep_id, f.rep_name, f.year, f.quarter, f.total_revenue, r.commission_rate,
+       CAST(f.total_revenue AS DOUBLE) * r.commission_rate / 100 AS commission
+FROM rep_facts f JOIN reps r USING (rep_id)
+""")
+
+PRODUCT_PRICE_CHANGES = _q("""
+SELECT product_name, unit_cost, min(txn_date) AS first_sale, max(txn_date) AS last_sale FROM accepted GROUP BY ALL
+""")
+
+CUSTOMER_RETENTION_BY_YEAR = _q("""
+, active AS (
+    SELECT DISTINCT s.customer_id, d.country_name, s.year
+    FROM sales s JOIN customers c USING (customer_id) JOIN countries d ON d.country_id = c.country_id
+),
+counted AS (
+    SELECT a.country_name, a.year, count(*) AS active_customers, count(b.customer_id) AS returned
+    FROM active a LEFT JOIN active b ON b.customer_id = a.customer_id AND b.year = a.year + 1
+    GROUP BY a.country_name, a.year
+)
+SELECT country_name, year, active_customers,
+       CASE WHEN year < (SELECT max(year) FROM sales) THEN returned END AS retained_customers,
+       CASE WHEN year < (SELECT max(year) FROM sales) THEN returned / active_customers END AS retention_rate
+FROM counted
+""")
+
+NAME_VARIANTS = _q("""
+, spellings AS (
+    SELECT column_name, name, min(ord) AS first_ord, count(*) AS line_count,
+           CAST(sum(line_total) AS DECIMAL(18,2)) AS revenue,
+           upper(regexp_replace(trim(name, ' '), ' +', ' ', 'g')) AS folded
+    FROM (SELECT 'cust' AS column_name, customer_name AS name, ord, line_total FROM accepted
+          UNION ALL SELECT 'prod', product_name, ord, line_total FROM accepted
+          UNION ALL SELECT 'country', country, ord, line_total FROM accepted)
+    GROUP BY column_name, name
+)
+SELECT s.column_name, s.name, g.first_name, s.line_count, s.revenue
+FROM spellings s JOIN (
+    SELECT column_name, folded, arg_min(name, first_ord) AS first_name
+    FROM spellings GROUP BY column_name, folded HAVING count(*) > 1
+) g USING (column_name, folded)
+""")

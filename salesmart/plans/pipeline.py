@@ -76,13 +76,21 @@ class Pipeline:
     def sales(self) -> DataFrame:
         return FT.sales_rows(self.resolved)
 
+    @cached_property
+    def plain_sales(self) -> DataFrame:
+        return FT.plain_sales(self.accepted)
+
+    @cached_property
+    def product_totals(self) -> DataFrame:
+        return FT.monthly_product_totals(self.plain_sales)
+
     @cached_property
     def product_facts(self) -> DataFrame:
         return FT.product_facts(self.resolved)
 
     @cached_property
     def rep_facts(self) -> DataFrame:
-        return FT.rep_facts(self.sales, self.reps)
+        return FT.rep_facts(self.plain_sales, self.reps)
 
     @cached_property
     def unknown_reps(self) -> DataFrame:
