@@ -12,6 +12,8 @@ from a MIN/MAX query that runs inside the database.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -40,14 +42,20 @@ def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def create_table_ddl(schema: T.StructType, table: str, key: list[str], text_length: int = 1000) -> str:
+def quoting_of(spark: SparkSession, url: str) -> Callable[[str], str]:
+    """How the database at ``url`` quotes names, by Spark's dialect for it."""
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+
+
+def create_table_ddl(schema: T.StructType, table: str, key: list[str], text_length: int = 1000,
+                     quote: Callable[[str], str] = _quote) -> str:
     """``CREATE TABLE`` text with the column types of ``schema`` and ``key`` as primary key."""
     columns = [
-        f"{_quote(f.name)} {_sql_type(f.dataType, text_length)}" + (" NOT NULL" if f.name in key else "")
+        f"{quote(f.name)} {_sql_type(f.dataType, text_length)}" + (" NOT NULL" if f.name in key else "")
         for f in schema.fields
     ]
     if key:
-        columns.append(f"PRIMARY KEY ({', '.join(_quote(k) for k in key)})")
+        columns.append(f"PRIMARY KEY ({', '.join(quote(k) for k in key)})")
     return f"CREATE TABLE {table} ({', '.join(columns)})"
 
 
@@ -84,7 +92,7 @@ def replace_table(spark: SparkSession, df: DataFrame, url: str, table: str, key:
     """
     props = dict(properties or {})
     _execute(spark, url, props, [f"DROP TABLE {table}"], ignore_missing=True)
-    _execute(spark, url, props, [create_table_ddl(df.schema, table, key, text_length)])
+    _execute(spark, url, props, [create_table_ddl(df.schema, table, key, text_length, quoting_of(spark, url))])
     writer = df.write.format("jdbc").options(url=url, dbtable=table, batchsize=str(batch_size), **props)
     if max_connections:
         writer = writer.option("numPartitions", str(max_connections))
@@ -100,7 +108,7 @@ def read_table(spark: SparkSession, url: str, table: str, partition_column: str,
     row is missed or read twice at the edges.
     """
     props = dict(properties or {})
-    column = _quote(partition_column)
+    column = quoting_of(spark, url)(partition_column)
     bounds_query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     bounds = spark.read.format("jdbc").options(url=url, dbtable=bounds_query, **props).load().collect()[0]
     reader = spark.read.format("jdbc").options(url=url, dbtable=table, **props)

@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import types as T
 
-from salesmart.sources.jdbc import create_table_ddl
+from salesmart.sources.jdbc import create_table_ddl, quoting_of
+
+
+@pytest.mark.parametrize("url, column", [("jdbc:mysql://host/db", "`rep_id`"), ("jdbc:postgresql://host/db", '"rep_id"')])
+def test_names_are_quoted_as_the_database_does(spark, url, column):
+    schema = T.StructType([T.StructField("rep_id", T.LongType())])
+    ddl = create_table_ddl(schema, "rep_facts", ["rep_id"], quote=quoting_of(spark, url))
+    assert ddl == f"CREATE TABLE rep_facts ({column} BIGINT NOT NULL, PRIMARY KEY ({column}))"
 
 
 def test_fact_table_ddl_declares_types_and_key():
