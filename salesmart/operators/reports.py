@@ -305,6 +305,36 @@ def late_arriving_sales(accepted: DataFrame, manifest: DataFrame, days: int = 60
     )
 
 
+def restated_product_facts(accepted: DataFrame, before: Column, after: Column) -> DataFrame:
+    """Monthly product and country figures that differ between two states of the loaded lines.
+
+    ``before`` and ``after`` tell which accepted lines each state holds. A customer's
+    sales count in the country of its first line within the state, so a file that
+    comes or goes can also move figures from one country to another. A state without
+    the product, country and month gives nulls.
+    """
+    states = {"old": before, "new": after}
+    lines = accepted.withColumns({f"_in_{s}": held for s, held in states.items()})
+    place = F.struct("file_rank", "line_no")
+    countries = lines.groupBy("customer_name").agg(
+        *[F.min_by(F.when(F.col(f"_in_{s}"), F.col("country")), F.when(F.col(f"_in_{s}"), place)).alias(f"_{s}_country")
+          for s in states])
+    total = C.line_total("quantity", "unit_cost")
+    bought = lines.groupBy("customer_name", "product_name", F.year("txn_date").alias("year"),
+                           F.month("txn_date").alias("month")).agg(
+        *[F.sum(F.when(F.col(f"_in_{s}"), total)).alias(f"_{s}_revenue") for s in states],
+        *[F.sum(F.when(F.col(f"_in_{s}"), F.col("quantity"))).alias(f"_{s}_units") for s in states])
+    sides = F.array(*[
+        F.struct(F.col(f"_{s}_country").alias("country_name"),
+                 *[(F.col(f"_{t}_{m}") if t == s else F.lit(None)).alias(f"{t}_{m}") for t in states for m in ("revenue", "units")])
+        for s in states])
+    cells = bought.join(countries, "customer_name").select("product_name", "year", "month", F.inline(sides))
+    measures = [F.sum(f"{s}_{m}").cast(MONEY if m == "revenue" else "long").alias(f"{s}_{m}")
+                for s in states for m in ("revenue", "units")]
+    return cells.groupBy("product_name", "country_name", "year", "month").agg(*measures).where(
+        ~(F.col("old_revenue").eqNullSafe(F.col("new_revenue")) & F.col("old_units").eqNullSafe(F.col("new_units"))))
+
+
 def revenue_reconciliation(accepted: DataFrame, sales: DataFrame, product_facts: DataFrame,
                            rep_facts: DataFrame, unknown_reps: DataFrame) -> DataFrame:
     """One row of revenue and unit totals at every stage of the warehouse.

@@ -108,6 +108,13 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.revenue_reconciliation(p.accepted, p.sales, p.product_facts, p.rep_facts, p.unknown_reps)
 
 
+def restated_product_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly product figures that move when the last file arrives and the first one is withdrawn."""
+    accepted = pipeline(spark, source_dir).accepted
+    first, last = accepted.agg(F.min("file_rank"), F.max("file_rank")).first()
+    return R.restated_product_facts(accepted, F.col("file_rank") != F.lit(last), F.col("file_rank") != F.lit(first))
+
+
 def file_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listed file: lines, accepted, rejected and revenue added."""
     p = single_pass(spark, source_dir)

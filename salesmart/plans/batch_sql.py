@@ -472,3 +472,26 @@ FROM spellings s JOIN (
     FROM spellings GROUP BY column_name, folded HAVING count(*) > 1
 ) g USING (column_name, folded)
 """)
+
+RESTATED_PRODUCT_FACTS = over_base("""
+, ends AS (SELECT min(file_rank) AS first_rank, max(file_rank) AS last_rank FROM accepted),
+old_lines AS (SELECT * FROM accepted WHERE file_rank <> (SELECT last_rank FROM ends)),
+new_lines AS (SELECT * FROM accepted WHERE file_rank <> (SELECT first_rank FROM ends)),
+old_homes AS (SELECT customer_name, arg_min(country, ord) AS country_name FROM old_lines GROUP BY customer_name),
+new_homes AS (SELECT customer_name, arg_min(country, ord) AS country_name FROM new_lines GROUP BY customer_name),
+old_facts AS (
+    SELECT product_name, country_name, year(txn_date) AS y, month(txn_date) AS m,
+           sum(line_total) AS revenue, sum(quantity) AS units
+    FROM old_lines JOIN old_homes USING (customer_name) GROUP BY ALL
+),
+new_facts AS (
+    SELECT product_name, country_name, year(txn_date) AS y, month(txn_date) AS m,
+           sum(line_total) AS revenue, sum(quantity) AS units
+    FROM new_lines JOIN new_homes USING (customer_name) GROUP BY ALL
+)
+SELECT product_name, country_name, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month,
+       CAST(o.revenue AS DECIMAL(18,2)) AS old_revenue, CAST(o.units AS BIGINT) AS old_units,
+       CAST(n.revenue AS DECIMAL(18,2)) AS new_revenue, CAST(n.units AS BIGINT) AS new_units
+FROM old_facts o FULL JOIN new_facts n USING (product_name, country_name, y, m)
+WHERE o.revenue IS DISTINCT FROM n.revenue OR o.units IS DISTINCT FROM n.units
+""")

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import inputs, line, rep
 from salesmart.operators import approx as A
@@ -70,6 +71,25 @@ def test_audit_counts_lines_and_revenue_of_each_file(shop):
         ("f1.csv", 3, 3, 0, Decimal("60.00")), ("f2.csv", 3, 2, 1, Decimal("40.00"))]
 
 
+def test_restated_figures_follow_customers_to_another_country(spark):
+    lines = [
+        line("f1.csv", 1, date_text="1/5/2020", cust="Acme", country="Kenya", qty=1, unitcost="10"),
+        line("f2.csv", 1, date_text="2/5/2020", cust="Acme", country="Ghana", qty=2, unitcost="10"),
+        line("f2.csv", 2, date_text="2/5/2020", cust="Bolt", country="Ghana", qty=5, unitcost="10"),
+        line("f3.csv", 1, date_text="3/5/2020", cust="Bolt", country="Kenya", qty=3, unitcost="10"),
+    ]
+    rank = F.col("file_rank")
+    moved = R.restated_product_facts(Pipeline(inputs(spark, lines)).accepted, rank != 3, rank != 1)
+    got = {(r.country_name, r.month): (r.old_revenue, r.old_units, r.new_revenue, r.new_units) for r in moved.collect()}
+    ten = Decimal("10.00")
+    assert got == {
+        ("Kenya", 1): (ten, 1, None, None),
+        ("Kenya", 2): (2 * ten, 2, None, None),
+        ("Ghana", 2): (5 * ten, 5, 7 * ten, 7),
+        ("Ghana", 3): (None, None, 3 * ten, 3),
+    }
+
+
 def test_estimates_stay_within_their_error(spark):
     lines = [line(line_no=n, cust=f"C{n % 700}", qty=n, unitcost="1") for n in range(1, 2101)]
     p = Pipeline(inputs(spark, lines))
