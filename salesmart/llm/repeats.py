@@ -9,7 +9,8 @@ hash among their short grams. Equal windows lie in runs with the same gram,
 whatever surrounds them, and most runs of a corpus share their gram with no other:
 
 1. Runs that occur as a whole more than once are found by counting.
-2. Different runs with the same gram are gathered, and their suffixes sorted. Among
+2. Different runs with the same gram are gathered, with runs that repeat a window
+   inside themselves, as periodic texts do, and their suffixes sorted. Among
    suffixes that share their first ``length`` bytes, the previous smaller position in
    suffix order is the earlier match, and the next one the later match.
 3. A gram with very many different runs is dealt out over several tasks. Each sorts
@@ -65,12 +66,23 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _repeating(grams: np.ndarray, windows: np.ndarray, least: np.ndarray, first: np.ndarray, count: np.ndarray, width: int) -> np.ndarray:
+    """Whether a run holds some window twice. Its smallest gram then occurs twice too, which is rare."""
+    sizes = count + width - 1
+    begins = sizes.cumsum() - sizes
+    smallest = grams[np.repeat(first - begins, sizes) + np.arange(sizes.sum())] == np.repeat(least[first], sizes)
+    again = np.add.reduceat(smallest, begins, dtype=np.int64) > 1 if len(first) else np.zeros(0, bool)
+    for i in np.flatnonzero(again):
+        again[i] = len(np.unique(windows[first[i] : first[i] + count[i]])) < count[i]
+    return again
+
+
 def _runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Text number, start, number of windows, gram and hash of every run."""
+    """Text number, start, number of windows, gram and hash of every run, and whether it repeats a window."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 5
+        return *(np.zeros(0, np.int64),) * 5, np.zeros(0, bool)
     grams, windows = _hashes(data, length, _GRAM)
     least = _smallest(grams, length - _GRAM + 1)
     owner = np.repeat(np.arange(len(texts)), sizes)
@@ -84,7 +96,8 @@ def _runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     count = np.minimum(length, np.repeat(ends, parts) - first)
     outline = (windows[first] * np.uint64(_MIX) + windows[first + count - 1]) * np.uint64(_BASE) + count.astype(np.uint64)
     number = owner[first]
-    return number, first - (sizes.cumsum() - sizes)[number], count, least[first].view(np.int64), outline.view(np.int64)
+    again = _repeating(grams, windows, least, first, count, length - _GRAM + 1)
+    return number, first - (sizes.cumsum() - sizes)[number], count, least[first].view(np.int64), outline.view(np.int64), again
 
 
 def _in_batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.Series, list[bytes]]]:
@@ -166,12 +179,12 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, part in _in_batches(frames):
-            number, start, windows, gram, outline = _runs(part, length)
-            yield pd.DataFrame({"id": ids.to_numpy()[number], "start": start, "windows": windows, "gram": gram, "outline": outline})
+            number, start, windows, gram, outline, again = _runs(part, length)
+            yield pd.DataFrame({"id": ids.to_numpy()[number], "start": start, "windows": windows, "gram": gram, "outline": outline, "again": again})
 
-    runs = texts.mapInPandas(cut, "id long, start int, windows int, gram long, outline long")
+    runs = texts.mapInPandas(cut, "id long, start int, windows int, gram long, outline long, again boolean")
     distinct = runs.groupBy("gram", "outline").agg(
-        F.min(F.struct("id", "start", "windows")).alias("first"), F.count("*").alias("copies")
+        F.min(F.struct("id", "start", "windows")).alias("first"), F.count("*").alias("copies"), F.max("again").alias("again")
     )
     distinct = saved(distinct, "runs-distinct")
     several = distinct.where("copies > 1").select("gram", "outline", "first")
@@ -180,7 +193,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
         copied = copied.where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
     copied = copied.select("id", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
-    shared = distinct.groupBy("gram").agg(F.count("*").alias("different")).where("different > 1")
+    shared = distinct.groupBy("gram").agg(F.count("*").alias("different"), F.max("again").alias("any")).where("different > 1 or any").drop("any")
     tasks = F.ceil(F.col("different") / _RUNS_PER_TASK).cast("int")
     pieces = (
         distinct.join(shared, "gram")

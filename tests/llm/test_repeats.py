@@ -33,6 +33,8 @@ def test_same_bytes_as_brute_force(spark, monkeypatch, keep_first, runs_per_task
     texts += [f"{sentence(rng, 12)} {passage} {sentence(rng, 12)}" for _ in range(12)]
     texts += [f"{sentence(rng, 12)} {short} {sentence(rng, 12)}" for _ in range(12)]
     texts += ["ab" * 400, "é" * 100, "x" * 79, "x" * 80, texts[-1].replace("a", "e", 1), passage[5:130]]
+    line = sentence(rng, 6)[:35]
+    texts += ["z" * 100, f"{line}\n" * 4, "q" * 81]
     found = {r["doc_id"]: r for r in repeats.without_repeats(documents(spark, texts), LENGTH, keep_first).collect()}
     assert {i: bytes(r["kept"]) for i, r in found.items()} == _brute_force(texts, keep_first)
     for i, r in found.items():
