@@ -25,6 +25,13 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN_SIZES = (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 "
+    "FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 "
+    "LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 "
+    "SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20"
+)
+_SIZE_OF = {entry[:2]: int(entry[2:]) for entry in _IBAN_SIZES.split()}
 _WORD = re.compile(r"[^\W\d_]+")
 _NEAR = 40
 
@@ -76,6 +83,24 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(end, at + 1))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts; capital words and numbers that follow one match its pattern too and are cut off.
+
+    An end at the country's own length goes first, then the longest.
+    """
+    m = _IBAN.search(text)
+    while m:
+        size, best = _SIZE_OF.get(m[0][:2]), None
+        for end in (len(m[0]), *(i for i in range(len(m[0]) - 1, 0, -1) if m[0][i] == " ")):
+            account = m[0][:end].replace(" ", "")
+            fits = len(account) == size
+            if (fits or best is None and (size is None or end == len(m[0]))) and 15 <= len(account) <= 34 and mod97(account):
+                best = end
+        if best:
+            yield m.start(), m.start() + best
+        m = _IBAN.search(text, m.start() + (best or 1))
+
+
 def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("email", *span) for span in _emails(text))
     for m in _IP.finditer(text):
@@ -87,9 +112,7 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 10 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod97(account):
-            yield "iban", *m.span()
+    yield from (("iban", *span) for span in _accounts(text))
 
 
 def find_spans(text: str | None) -> list[Span]:

@@ -38,6 +38,16 @@ def test_checksums_and_context():
     assert score("my card 4111111111111111") > score("4111111111111111") > score("order 4111111111111111")
 
 
+def test_accounts_before_capital_words_and_numbers():
+    accounts = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32", "ES9121000418450200051332"]
+    for account in accounts:
+        for after in ("", " BIC CAIXESBB", " EUR 500", " 500", " 2024 0001", " BANK", ", EUR", " and"):
+            found = [(s.start, s.end) for s in find_spans(f"to {account}{after}") if s.kind == "iban"]
+            assert found == [(3, 3 + len(account))], account + after
+    several = " ".join(["AB12 3456 7890", *accounts])
+    assert [several[s.start : s.end] for s in find_spans(several) if s.kind == "iban"] == accounts
+
+
 def test_redaction():
     text = "mail a.b@c.de or 10.0.0.1!"
     assert redact(text, find_spans(text)) == "mail [EMAIL] or [IP]!"
