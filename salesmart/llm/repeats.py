@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import saved
@@ -100,13 +100,13 @@ def _runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return number, first - (sizes.cumsum() - sizes)[number], count, least[first].view(np.int64), outline.view(np.int64), again
 
 
-def _in_batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.Series, list[bytes]]]:
-    """Ids and encoded texts in portions of a few megabytes."""
+def _in_batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+    """Rows and their encoded texts in portions of a few megabytes."""
     for frame in frames:
         texts = [(t or "").encode("utf-8", "surrogatepass") for t in frame["text"]]
         ends = np.cumsum([len(t) for t in texts])
         for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // _BATCH_BYTES)) + 1):
-            yield frame["id"].iloc[part], [texts[i] for i in part]
+            yield frame.iloc[part], [texts[i] for i in part]
 
 
 def suffix_classes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,9 +135,25 @@ def _spans(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.r_[0, cut + 1]], starts[np.r_[cut, len(starts) - 1]] + length
 
 
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``nameless, id, text``: both first columns together tell documents apart.
+
+    Rows with a null id are ``nameless`` and numbered. They are written down, so that
+    every later step sees the same numbers.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    nameless = texts.where("id is null").select(F.lit(True).alias("nameless"), F.monotonically_increasing_id().alias("id"), "text")
+    return texts.where("id is not null").select(F.lit(False).alias("nameless"), "id", "text").union(saved(nameless, "nameless-texts"))
+
+
+def _not_first() -> Column:
+    """Whether a row lies elsewhere than the first occurrence."""
+    return F.struct("nameless", "id", "start") != F.struct("first.nameless", "first.id", "first.start")
+
+
 def _compare(rows: pd.DataFrame, length: int, keep_first: bool) -> Iterator[pd.DataFrame]:
     """Repeated windows among different runs; for divided grams also the windows left to compare."""
-    rows = rows.sort_values(["id", "start"])
+    rows = rows.sort_values(["nameless", "id", "start"])
     sizes = rows["piece"].map(len).to_numpy()
     data = np.frombuffer(b"".join(rows["piece"]), np.uint8)
     owner = np.repeat(np.arange(len(rows)), sizes)
@@ -149,13 +165,13 @@ def _compare(rows: pd.DataFrame, length: int, keep_first: bool) -> Iterator[pd.D
     earlier, later = np.zeros(len(data), bool), np.zeros(len(data), bool)
     earlier[order[1:][same]] = True
     later[order[:-1][same]] = True
-    ids, starts = rows["id"].to_numpy(), rows["start"].to_numpy()
+    nameless, ids, starts = (rows[c].to_numpy() for c in ("nameless", "id", "start"))
     found = np.flatnonzero(earlier if keep_first else earlier | later)
     # Windows of neighbouring rows must not be joined: their places differ by at least the length.
     if len(found):
         begin, end = _spans(found, length)
         of = owner[begin]
-        yield pd.DataFrame({"id": ids[of], "start": starts[of] + begin - begins[of], "end": starts[of] + end - begins[of], "gram": 0, "windows": None})
+        yield pd.DataFrame({"nameless": nameless[of], "id": ids[of], "start": starts[of] + begin - begins[of], "end": starts[of] + end - begins[of], "gram": 0, "windows": None})
     left = np.flatnonzero(whole & ~earlier & (rows["tasks"].to_numpy() > 1)[owner])
     if len(left):
         core = length * 9 // 10
@@ -165,7 +181,7 @@ def _compare(rows: pd.DataFrame, length: int, keep_first: bool) -> Iterator[pd.D
         first = np.r_[0, cut]
         of = owner[left[first]]
         start = starts[of] + left[first] - begins[of]
-        yield pd.DataFrame({"id": ids[of], "start": start, "end": -1, "gram": least[first], "windows": np.split(windows[left].view(np.int64), cut)})
+        yield pd.DataFrame({"nameless": nameless[of], "id": ids[of], "start": start, "end": -1, "gram": least[first], "windows": np.split(windows[left].view(np.int64), cut)})
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,33 +189,39 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
 
     With ``keep_first`` the first occurrence of a window, by id and place, stays out.
     ``length`` is at least 64. Ids are longs; rows that share an id are taken as copies
-    of one document. Null texts count as empty.
+    of one document, but each row with a null id as a document of its own, after all
+    others. Null texts count as empty.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    spans = _keyed_spans(_keyed(docs, id_col, text_col), length, keep_first)
+    return spans.select(F.when(~F.col("nameless"), F.col("id")).alias("id"), "start", "end")
+
+
+def _keyed_spans(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """``nameless, id, start, end``: the ranges of ``repeated_spans`` for the rows of ``_keyed``."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, part in _in_batches(frames):
+        for rows, part in _in_batches(frames):
             number, start, windows, gram, outline, again = _runs(part, length)
-            yield pd.DataFrame({"id": ids.to_numpy()[number], "start": start, "windows": windows, "gram": gram, "outline": outline, "again": again})
+            yield pd.DataFrame({"nameless": rows["nameless"].to_numpy()[number], "id": rows["id"].to_numpy()[number], "start": start, "windows": windows, "gram": gram, "outline": outline, "again": again})
 
-    runs = texts.mapInPandas(cut, "id long, start int, windows int, gram long, outline long, again boolean")
+    runs = texts.mapInPandas(cut, "nameless boolean, id long, start int, windows int, gram long, outline long, again boolean")
     distinct = runs.groupBy("gram", "outline").agg(
-        F.min(F.struct("id", "start", "windows")).alias("first"), F.count("*").alias("copies"), F.max("again").alias("again")
+        F.min(F.struct("nameless", "id", "start", "windows")).alias("first"), F.count("*").alias("copies"), F.max("again").alias("again")
     )
     distinct = saved(distinct, "runs-distinct")
     several = distinct.where("copies > 1").select("gram", "outline", "first")
     copied = runs.join(several, ["gram", "outline"])
     if keep_first:
-        copied = copied.where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-    copied = copied.select("id", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
+        copied = copied.where(_not_first())
+    copied = copied.select("nameless", "id", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
     shared = distinct.groupBy("gram").agg(F.count("*").alias("different"), F.max("again").alias("any")).where("different > 1 or any").drop("any")
     tasks = F.ceil(F.col("different") / _RUNS_PER_TASK).cast("int")
     pieces = (
         distinct.join(shared, "gram")
         .select("gram", "first.*", tasks.alias("tasks"), F.pmod("outline", tasks).alias("task"))
-        .join(texts.where(F.octet_length("text") >= length), "id")
-        .select("gram", "task", "tasks", "id", "start", F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("windows") + length - 1).alias("piece"))
+        .join(texts.where(F.octet_length("text") >= length), ["nameless", "id"])
+        .select("gram", "task", "tasks", "nameless", "id", "start", F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("windows") + length - 1).alias("piece"))
     )
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -214,18 +236,19 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
             yield from _compare(held, length, keep_first)
 
     compared = saved(
-        pieces.repartition("gram", "task").sortWithinPartitions("gram", "task").mapInPandas(compare, "id long, start long, end long, gram long, windows array<long>"),
+        pieces.repartition("gram", "task").sortWithinPartitions("gram", "task").mapInPandas(compare, "nameless boolean, id long, start long, end long, gram long, windows array<long>"),
         "runs-compared",
     )
     left = compared.where("end < 0")
     shared = left.groupBy("gram").agg(F.count("*").alias("runs")).where("runs > 1").select("gram")
-    left = left.join(shared, "gram").select("id", "gram", "start", F.posexplode("windows").alias("place", "window"))
+    left = left.join(shared, "gram").select("nameless", "id", "gram", "start", F.posexplode("windows").alias("place", "window"))
     left = left.withColumn("start", F.col("start") + F.col("place"))
-    counts = left.groupBy("gram", "window").agg(F.count("*").alias("places"), F.min(F.struct("id", "start")).alias("first")).where("places > 1")
+    counts = left.groupBy("gram", "window").agg(F.count("*").alias("places"), F.min(F.struct("nameless", "id", "start")).alias("first")).where("places > 1")
     across = left.join(counts, ["gram", "window"])
     if keep_first:
-        across = across.where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-    return copied.union(compared.where("end >= 0").select("id", "start", "end")).union(across.select("id", "start", F.col("start") + length))
+        across = across.where(_not_first())
+    found = compared.where("end >= 0").select("nameless", "id", "start", "end")
+    return copied.union(found).union(across.select("nameless", "id", "start", F.col("start") + length))
 
 
 def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -250,9 +273,12 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
                 kept.append(b"".join([*pieces, data[done:]]))
                 sizes.append(len(data))
                 removed.append(joined)
-            yield pd.DataFrame({id_col: frame["id"], "kept": kept, "n_bytes": sizes, "spans": pd.Series(removed, dtype=object)})
+            yield pd.DataFrame({"nameless": frame["nameless"], "id": frame["id"], "kept": kept, "n_bytes": sizes, "spans": pd.Series(removed, dtype=object)})
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    spans = repeated_spans(docs, length, keep_first, id_col, text_col).distinct()
-    spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, "id", "left").mapInPandas(cut, f"`{id_col}` long, kept binary, n_bytes long, spans array<struct<start:long,end:long>>")
+    texts = _keyed(docs, id_col, text_col)
+    spans = _keyed_spans(texts, length, keep_first).distinct()
+    spans = spans.groupBy("nameless", "id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    rows = texts.join(spans, ["nameless", "id"], "left").mapInPandas(
+        cut, "nameless boolean, id long, kept binary, n_bytes long, spans array<struct<start:long,end:long>>"
+    )
+    return rows.select(F.when(~F.col("nameless"), F.col("id")).alias(id_col), "kept", "n_bytes", "spans")

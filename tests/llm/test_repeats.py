@@ -41,5 +41,18 @@ def test_same_bytes_as_brute_force(spark, monkeypatch, keep_first, runs_per_task
         assert r["n_bytes"] - len(r["kept"]) == sum(s["end"] - s["start"] for s in r["spans"])
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_rows_without_id_are_documents_of_their_own(spark, keep_first):
+    rng = random.Random(8)
+    passage = sentence(rng, 25)
+    texts = [f"{i} {sentence(rng, 12)} {passage[i:]}" for i in range(4)]
+    docs = documents(spark, texts).selectExpr("if(doc_id < 2, doc_id + 9007199254740993, null) as doc_id", "text")
+    found = repeats.without_repeats(docs, LENGTH, keep_first).collect()
+    kept = {(r["doc_id"], bytes(r["kept"])[:1]): bytes(r["kept"]) for r in found}
+    # Of the last two rows neither is named, so either may come first; both follow the named ones.
+    expected = _brute_force(texts, keep_first)
+    assert kept == {(9007199254740993 + i if i < 2 else None, b"%d" % i): expected[i] for i in range(4)}
+
+
 def test_empty_table(spark):
     assert repeats.without_repeats(documents(spark, ["x"]).limit(0)).count() == 0
