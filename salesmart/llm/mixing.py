@@ -3,16 +3,17 @@
 A source's mean repetition rate is its target share of the corpus divided by its
 present share. Every document is repeated a Poisson-distributed number of times
 with that mean. The number comes from inverting the distribution at a hash of
-the seed and the document's id, so a rerun gives the same corpus. All copies are
-then dealt out in a random order over the whole corpus.
+the seed and the document's id, source and text, so a rerun gives the same corpus.
+Rows equal in all three are numbered, and each gets a draw of its own. All copies
+are then dealt out in a random order over the whole corpus.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import checkpointed
+from salesmart.llm.storage import checkpointed, saved
 
 #: Highest mean of one draw; higher rates add several draws, so that the table of each stays short.
 _MEAN_PER_DRAW = 8.0
@@ -58,6 +59,29 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | float, source_col: st
     return sources.join(F.broadcast(total)).select("source", "bytes", "weight", F.coalesce(rate, F.lit(0.0)).alias("rate"))
 
 
+def _numbered_twins(docs: DataFrame) -> DataFrame:
+    """Add ``_twin``, which numbers the rows with the same ``_key`` from 1.
+
+    Twins are numbered within their partitions first, so that very many of them are
+    never gathered in one task.
+    """
+    repeated = checkpointed(docs.groupBy("_key").count().where("count > 1").select("_key"))
+    keys = repeated.count()
+    if not keys:
+        return docs.withColumn("_twin", F.lit(1).cast("long"))
+    if keys <= _MOST_BROADCAST:
+        repeated = F.broadcast(repeated)
+    single = docs.join(repeated, "_key", "left_anti").withColumn("_twin", F.lit(1).cast("long"))
+    twins = docs.join(repeated, "_key", "left_semi").withColumn("_part", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id())
+    twins = saved(twins, "twins")
+    before = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = twins.groupBy("_key", "_part").agg(F.count("*").alias("_rows"))
+    parts = parts.select("_key", "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_key", "_part").orderBy("_at"))
+    twins = twins.withColumn("_twin", place).join(parts, ["_key", "_part"]).withColumn("_twin", F.col("_before") + F.col("_twin"))
+    return single.unionByName(twins.select(single.columns))
+
+
 def mixed(
     docs: DataFrame,
     weights: DataFrame | float,
@@ -69,8 +93,8 @@ def mixed(
     """``docs`` repeated to the target ``weights`` (see ``repetition_rates``) in random order.
 
     Adds ``copy`` (1 for a row's first copy) and ``copies``. Rows drawn zero times
-    are absent; that is how a source above its target shrinks. Rows with the same id
-    and text are drawn alike. Columns of ``docs`` named ``copy`` or ``copies`` are replaced.
+    are absent; that is how a source above its target shrinks. Every row has its own
+    draw, also where ids are null or repeated. Columns of ``docs`` named ``copy`` or ``copies`` are replaced.
     """
     rates = checkpointed(repetition_rates(docs, weights, source_col, text_col).select("source", "rate"))
     draws = F.greatest(F.ceil(F.col("rate") / _MEAN_PER_DRAW), F.lit(1)).cast("int")
@@ -79,17 +103,18 @@ def mixed(
         tables = F.broadcast(tables)
 
     def drawn(total: Column, draw: Column) -> Column:
-        at = _uniform(F.lit(seed), F.col(id_col), draw)
+        at = _uniform(F.lit(seed), F.col("_key"), F.col("_twin"), draw)
         return total + F.size(F.filter("_steps", lambda step: step <= at))
 
     copies = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), drawn)
+    numbered = _numbered_twins(docs.withColumn("_key", F.xxhash64(id_col, source_col, text_col)))
     return (
-        docs.join(tables, F.col(source_col).eqNullSafe(F.col("_source")))
+        numbered.join(tables, F.col(source_col).eqNullSafe(F.col("_source")))
         .withColumn("copies", copies)
         .where("copies > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .withColumn("_place", F.xxhash64(F.lit(seed), F.lit("place"), F.col(id_col), F.col("copy")))
+        .withColumn("_place", F.xxhash64(F.lit(seed), F.lit("place"), F.col("_key"), F.col("_twin"), F.col("copy")))
         .repartition("_place")
         .sortWithinPartitions("_place")
-        .drop("_source", "_draws", "_steps", "_place")
+        .drop("_key", "_twin", "_source", "_draws", "_steps", "_place")
     )

@@ -32,6 +32,20 @@ def test_same_seed_same_corpus_and_high_rates(spark):
     assert len(copies) == copies[0] > 50
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_with_the_same_id_are_drawn_apart(spark, doc_id):
+    rows = [(doc_id, "same text" if i % 2 else f"text {i:04}", "big" if i % 4 < 3 else "small") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("big", 1.0), ("small", 1.0)], "source string, weight double")
+    draw = lambda parts: Counter(map(tuple, mixed(docs.repartition(parts), weights).collect()))
+    found = draw(3)
+    assert found == draw(5)
+    shares = Counter()
+    for row, n in found.items():
+        shares[row[2]] += n
+    assert shares["big"] == pytest.approx(2000, rel=0.1) and shares["small"] == pytest.approx(2000, rel=0.1)
+
+
 def test_sources_without_weight_and_empty_tables_vanish(spark):
     docs = documents(spark, odd_texts())
     weights = spark.createDataFrame([("s0", 1.0), ("s1", -1.0)], "source string, weight double")
