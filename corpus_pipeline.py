@@ -21,9 +21,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, and documents without an id."""
-    groups = simhash.near_duplicates(docs, words=3, radius=3)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each SimHash group: one with the smallest id, or without an id if none has any.
+
+    Ids may be null or repeated, so rows are told apart by a number of their own.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows, words=3, radius=3, id_col="_row").select("_row", "component_id")
+    members = rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("rank")).join(groups, "_row")
+    first = members.groupBy("component_id").agg(F.min("rank").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    dropped = members.join(first, "component_id").where(F.col("_row") != F.col("first._row")).select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

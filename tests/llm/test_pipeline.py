@@ -43,5 +43,13 @@ def test_stages(spark, folder):
     assert {r["doc_id"] for r in kept["packing"]} == {r["doc_id"] for r in kept["mixing"]} <= set(ids)
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    one, two, three, four = (sentence(random.Random(i), 60) for i in range(4))
+    rows = [(1, one), (1, one), (2, one), (None, two), (None, two), (3, three), (4, three), (4, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (None, two), (3, three), (4, four)], key=str)
+
+
 def test_run(spark, folder):
     assert corpus_pipeline.run(spark, folder[0]).count() > 0
