@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import epsilon_join, mixing, packing, pii, quality, repeats, sharding, simhash, topk, toxicity
+from salesmart.llm import decontamination, epsilon_join, mixing, packing, pii, quality, repeats, sharding, simhash, topk, toxicity, whitening
+from salesmart.llm.storage import saved
 
 SHARDS = 16
 SOURCE_EXPONENT = 0.5
@@ -143,3 +144,46 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document stand in a passage of ten words of the benchmark, and whose passages they are."""
+    benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    marked = decontamination.contamination(_documents(spark, source_dir).select("doc_id", "text"), benchmark, window=10)
+    hits = F.aggregate("benchmark_spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
+    ids = F.array_sort(F.transform("benchmark_items", lambda i: i.cast("string")))
+    return marked.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        hits.cast("long").alias("n_hit"),
+        F.size("benchmark_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
+        (hits > 0).alias("contaminated"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, in units of 1/256."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet").select("vec_id", "embedding")
+    rows = whitening.whole_vectors(vectors, scale=256).select("vec_id", "whole")
+    distinct = saved(rows.select("whole").distinct(), "distinct-vectors")
+    model = whitening.fit(distinct, components=4)
+    error = whitening.identity_error(distinct, model)
+    # sum((n x - S)^2) from sums that fit a long each; the result is null where it does not.
+    n, sums = F.lit(model.count).cast("decimal(19,0)"), F.array(*map(F.lit, model.sums)).cast("array<bigint>")
+    add = lambda total, x: total + x
+    squares = F.aggregate(F.transform("whole", lambda x: x * x), F.lit(0).cast("long"), add)
+    products = F.aggregate(F.zip_with("whole", sums, lambda x, s: x.cast("decimal(19,0)") * s), F.lit(0).cast("decimal(38,0)"), lambda t, x: (t + x).cast("decimal(38,0)"))
+    constant = F.lit(str(sum(s * s for s in model.sums))).cast("decimal(38,0)")
+    deviation = (n * (n * squares - 2 * products) + constant).try_cast("long")
+    scored = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whitened("whole", model)).alias("place", "whitened"))
+    shares = F.array(*map(F.lit, model.shares.tolist())).cast("array<double>")
+    return scored.select(
+        "vec_id",
+        (F.col("place") + 1).cast("int").alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
