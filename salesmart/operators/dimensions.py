@@ -33,6 +33,15 @@ def dim_countries(accepted: DataFrame) -> DataFrame:
     return numbered.select("country_id", "country_name")
 
 
+def first_lines(accepted: DataFrame) -> DataFrame:
+    """The first line of every customer in every country it was named with, per landing file.
+
+    Countries and customers can be derived from these lines instead of all
+    accepted ones, also after files were added or taken away.
+    """
+    return accepted.groupBy("file_name", "file_rank", "customer_name", "country").agg(F.min("line_no").alias("line_no"))
+
+
 def customer_first_lines(accepted: DataFrame) -> DataFrame:
     """Per customer name: its first accepted line, that line's country and its line count."""
     return accepted.groupBy("customer_name").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import columns as C
-from salesmart.schemas import MONEY
+from salesmart.schemas import MONEY, PRODUCT_FACTS
 
 SALES_COLUMNS = [
     "sale_id",
@@ -137,9 +137,9 @@ def sales_rows(resolved: DataFrame) -> DataFrame:
     return resolved.select(*SALES_COLUMNS)
 
 
-def product_facts(sales: DataFrame, customers: DataFrame | None = None,
-                  products: DataFrame | None = None) -> DataFrame:
-    """Monthly revenue and units per product and the customer's kept country.
+def product_fact_sums(sales: DataFrame, customers: DataFrame | None = None,
+                      products: DataFrame | None = None) -> DataFrame:
+    """Product facts with ``sale_count``, which tells when a cell has no sale left.
 
     ``sales`` may already carry ``country_id`` and ``product_name`` (as
     ``resolve_sales`` output does); otherwise they are joined from the
@@ -150,36 +150,59 @@ def product_facts(sales: DataFrame, customers: DataFrame | None = None,
     if "product_name" not in sales.columns:
         sales = sales.join(products.select("product_id", "product_name"), "product_id", "inner")
     # The name is fixed by the product id; grouping by both keeps a hash aggregation.
-    grouped = sales.groupBy(
+    return sales.groupBy(
         "product_id", "product_name", "country_id",
         F.year("txn_date").alias("year"), F.month("txn_date").alias("month"),
     ).agg(
         C.money_sum("total_cost").alias("total_revenue"),
         F.sum("quantity").cast("long").alias("total_units_sold"),
-    )
-    return grouped.select(
-        "product_id", "product_name", "country_id", "month", "year", "total_revenue", "total_units_sold"
+        F.count(F.lit(1)).alias("sale_count"),
     )
 
 
-def rep_facts(sales: DataFrame, reps: DataFrame) -> DataFrame:
-    """Quarterly revenue and mean sale per known rep.
+def product_facts(sales: DataFrame, customers: DataFrame | None = None,
+                  products: DataFrame | None = None) -> DataFrame:
+    """Monthly revenue and units per product and the customer's kept country."""
+    return product_fact_sums(sales, customers, products).select(*PRODUCT_FACTS.names)
+
+
+def rep_fact_sums(sales: DataFrame, reps: DataFrame) -> DataFrame:
+    """Quarterly revenue and ``sale_count`` per known rep.
 
     Sales are aggregated per (rep, year, quarter) first; the inner join with
     the rep dimension then drops unknown reps from far fewer rows.
     """
     grouped = sales.groupBy(
         "rep_id", F.year("txn_date").alias("year"), C.quarter_of_date("txn_date").alias("quarter")
-    ).agg(F.sum("total_cost").alias("_revenue"), F.count(F.lit(1)).alias("_sales"))
+    ).agg(C.money_sum("total_cost").alias("total_revenue"), F.count(F.lit(1)).alias("sale_count"))
     names = reps.select("rep_id", C.rep_display_name("first_name", "last_name").alias("rep_name"))
-    return grouped.join(names, "rep_id", "inner").select(
-        "rep_id",
-        "rep_name",
-        "quarter",
-        "year",
-        F.col("_revenue").cast(MONEY).alias("total_revenue"),
-        C.mean_to_cents("_revenue", "_sales").alias("avg_amount_per_sale"),
-    )
+    return grouped.join(names, "rep_id", "inner")
+
+
+def with_mean_sale(rep_sums: DataFrame) -> DataFrame:
+    """Rep facts from their sums: a mean cannot be added up, but revenue and sale count can."""
+    mean = C.mean_to_cents("total_revenue", "sale_count").alias("avg_amount_per_sale")
+    return rep_sums.select("rep_id", "rep_name", "quarter", "year", "total_revenue", mean)
+
+
+def rep_facts(sales: DataFrame, reps: DataFrame) -> DataFrame:
+    """Quarterly revenue and mean sale per known rep."""
+    return with_mean_sale(rep_fact_sums(sales, reps))
+
+
+def added_up(sums: DataFrame) -> DataFrame:
+    """One row per cell of fact sums that come from several changes, without cells that have no sale left."""
+    measures = {"total_revenue": MONEY, "total_units_sold": "long", "sale_count": "long"}
+    present = [m for m in measures if m in sums.columns]
+    cell = [c for c in sums.columns if c not in measures]
+    totals = sums.groupBy(*cell).agg(*[F.sum(m).cast(measures[m]).alias(m) for m in present])
+    return totals.where("sale_count > 0").select(*sums.columns)
+
+
+def taken_away(sums: DataFrame) -> DataFrame:
+    """Fact sums that undo ``sums`` when they are added up."""
+    measures = ("total_revenue", "total_units_sold", "sale_count")
+    return sums.select(*[(-F.col(c)).cast(t).alias(c) if c in measures else F.col(c) for c, t in sums.dtypes])
 
 
 def sales_star_rows(resolved: DataFrame, country_dim: DataFrame) -> DataFrame:

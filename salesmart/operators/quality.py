@@ -62,7 +62,12 @@ def flag_lines(listed: DataFrame) -> DataFrame:
     The parsed ``txn_date`` and ``unit_cost`` are kept beside the raw texts, so
     accepted lines are not parsed a second time.
     """
-    with_first = first_line_of_key(listed).withColumns({
+    return apply_rules(first_line_of_key(listed))
+
+
+def apply_rules(with_first: DataFrame) -> DataFrame:
+    """``flag_lines`` for lines that already carry ``_first_line``."""
+    with_first = with_first.withColumns({
         "txn_date": C.parse_sale_date("date_text"),
         "unit_cost": C.parse_unit_cost("unitcost"),
     })
@@ -86,6 +91,19 @@ def rejected_lines(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.size("reasons") > 0).select("file_name", "line_no", "txn_id", "reasons")
 
 
+def recheck_returned(returned: DataFrame, rejects: DataFrame, files: DataFrame) -> DataFrame:
+    """Check corrected lines that a sender returned, as ``flag_lines`` does.
+
+    Only lines that are among ``rejects`` (same file, line and transaction
+    number) count; others are left out. A line that repeats an earlier
+    transaction number of its file still does, as neither can be corrected.
+    """
+    key = ["file_name", "line_no", "txn_id"]
+    repeats = F.array_contains("reasons", "duplicate_key")
+    known = rejects.select(*key, F.when(repeats, F.col("line_no") - 1).alias("_first_line"))
+    return apply_rules(returned.dropDuplicates(key).join(known, key).join(files, "file_name"))
+
+
 def rejects_by_rule(rejects: DataFrame) -> DataFrame:
     """Per landing file and broken rule, the number of rejected lines; a line counts under each of its rules."""
     broken = rejects.select("file_name", F.explode("reasons").alias("rule"))

@@ -2,19 +2,17 @@
 
 Layout under ``root``::
 
-    versions/<run_id>/<table>/      tables written by one run
-    versions/<run_id>/sales/year=Y/  sales, partitioned by calendar year
+    <table>/run=<run_id>/            what one run wrote of a table
+    <table>/run=<run_id>/year=Y/     the same for sales and facts, which are stored by calendar year
     _commits/<run_id>/               one small JSON table per finished run
 
-A run writes every table into its own version folder and commits last, by
-writing a commit record that maps each table name to its folder. Readers
-follow the newest commit. A run stopped midway therefore leaves no table
-visible, a rerun replaces what readers see without merging, and nothing an
-earlier run wrote is deleted.
+A run writes new folders only and commits last, by writing the list of folders
+that make up each table from then on. Readers follow the newest commit. A run
+stopped midway therefore changes nothing that readers see, an append or a
+replaced year appears as a whole, and nothing an earlier run wrote is deleted.
 
-Sales are written with ``partitionBy("year")``, so a filter on ``year`` prunes
-the other years at the scan. Appends, partition replacement and file merges
-change the current sales folder in place.
+A filter on ``year`` prunes the other years at the scan. Facts are stored with
+their sale counts, so that later changes can be added to them.
 """
 
 from __future__ import annotations
@@ -24,16 +22,33 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart import schemas
 from salesmart.operators import dimensions as D
 from salesmart.operators import facts as FT
 from salesmart.operators import quality as Q
 from salesmart.plans.pipeline import Pipeline
-from salesmart.schemas import SALES
-from salesmart.session import new_run_id, path_exists, remove_own_folder, scratch_dir
+from salesmart.session import new_run_id, path_exists, remove_own_folder, scratch_dir, subfolders
 from salesmart.sources.tables import Inputs, read_inputs
 
 LOAD_TABLES = ["rejects", "products", "countries", "customers", "reps", "country_dimension", "sales"]
 FACT_TABLES = ["product_facts", "rep_facts"]
+STORED_BY_YEAR = {"sales", "product_facts", "rep_facts"}
+
+STORED = {
+    "rejects": schemas.REJECTS,
+    "products": schemas.PRODUCTS,
+    "countries": schemas.COUNTRIES,
+    "customers": schemas.CUSTOMERS,
+    "reps": schemas.REPS,
+    "country_dimension": schemas.COUNTRY_DIMENSION,
+    "sales": schemas.SALES,
+    "product_facts": schemas.PRODUCT_FACT_SUMS,
+    "rep_facts": schemas.REP_FACT_SUMS,
+    "loaded_files": schemas.LOADED_FILES,
+    "first_lines": schemas.FIRST_LINES,
+}
+
+Folders = dict[str, list[str]]
 
 
 class KeyConflictError(ValueError):
@@ -42,121 +57,115 @@ class KeyConflictError(ValueError):
 
 @dataclass
 class Warehouse:
-    """A warehouse root folder and the table folders of its newest commit."""
+    """A warehouse root folder and the tables of its newest commit."""
 
     spark: SparkSession
     root: str
 
-    @property
-    def commits_dir(self) -> str:
-        return f"{self.root}/_commits"
-
-    def version_dir(self, run_id: str) -> str:
-        return f"{self.root}/versions/{run_id}"
-
-    def current(self) -> dict[str, str]:
-        """Table name -> folder, as recorded by the newest commit (empty if none)."""
-        if not path_exists(self.spark, self.commits_dir):
+    def folders(self) -> Folders:
+        """Table name -> the folders (below ``root``) that make it up, by the newest commit; empty if none."""
+        commits = f"{self.root}/_commits"
+        if not path_exists(self.spark, commits):
             return {}
         log = self.spark.read.option("recursiveFileLookup", "true").schema(
-            "run_id string, table_name string, path string"
-        ).json(self.commits_dir)
+            "run_id string, table_name string, folders array<string>"
+        ).json(commits)
         newest = log.agg(F.max("run_id")).scalar()
-        return {r.table_name: r.path for r in log.where(F.col("run_id") == newest).collect()}
+        return {r.table_name: list(r.folders) for r in log.where(F.col("run_id") == newest).collect()}
+
+    def commit(self, run_id: str, changed: Folders) -> None:
+        """Publish the folders of the changed tables; all other tables stay as they are."""
+        rows = [(run_id, name, folders) for name, folders in sorted({**self.folders(), **changed}.items())]
+        record = self.spark.createDataFrame(rows, "run_id string, table_name string, folders array<string>")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{run_id}")
+
+    def write(self, run_id: str, name: str, df: DataFrame) -> list[str]:
+        """Write rows of a table into the run's own folder, unseen until committed; returns the new folders."""
+        folder = f"{name}/run={run_id}"
+        rows = df.select(*STORED[name].names)
+        if name not in STORED_BY_YEAR:
+            rows.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+            return [folder]
+        # Sorting inside each task keeps one open file per task while writing.
+        rows.sortWithinPartitions("year").write.mode("errorifexists").partitionBy("year").parquet(f"{self.root}/{folder}")
+        return [f"{folder}/{year}" for year in subfolders(self.spark, f"{self.root}/{folder}")]
+
+    def read(self, name: str, folders: list[str]) -> DataFrame:
+        """The rows of a table in some of its folders, sale counts of facts included."""
+        if not folders:
+            return self.spark.createDataFrame([], STORED[name])
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        stored = self.spark.read.schema(STORED[name]).option("basePath", f"{self.root}/{name}").parquet(*paths)
+        return stored.select(*STORED[name].names)
 
     def table(self, name: str) -> DataFrame:
-        tables = self.current()
-        if name not in tables:
+        """A table as readers see it."""
+        folders = self.folders()
+        if name not in folders:
             raise KeyError(f"the warehouse at {self.root} has no committed table {name!r}")
-        return self.spark.read.parquet(tables[name])
-
-    def commit(self, run_id: str, tables: dict[str, str]) -> None:
-        """Publish ``tables`` (merged over the current ones) as the newest version."""
-        merged = {**self.current(), **tables}
-        rows = [(run_id, name, path) for name, path in sorted(merged.items())]
-        record = self.spark.createDataFrame(rows, "run_id string, table_name string, path string")
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.commits_dir}/{run_id}")
+        return as_reported(name, self.read(name, folders[name]))
 
 
-def _write(df: DataFrame, path: str, partition_by: str | None = None) -> str:
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        # Sorting inside each task keeps one open file per task while writing.
-        writer = df.sortWithinPartitions(partition_by).write.mode("errorifexists").partitionBy(partition_by)
-    writer.parquet(path)
-    return path
+def as_reported(name: str, stored: DataFrame) -> DataFrame:
+    """Stored rows without what only later changes need."""
+    if name == "rep_facts":
+        return FT.with_mean_sale(stored)
+    return stored.drop("sale_count") if name == "product_facts" else stored
 
 
-def _stage_validated_lines(spark: SparkSession, inputs: Inputs, staging: str) -> DataFrame:
-    """Validate every listed line once and keep the result as a staging table."""
-    Q.flag_lines(Q.listed_lines(inputs.txn_rows, inputs.file_manifest)).write.mode("errorifexists").parquet(staging)
-    return spark.read.parquet(staging)
+def years_of(folders: list[str], years: set[int]) -> list[str]:
+    """The folders that hold any of ``years``."""
+    return [f for f in folders if int(f.rpartition("year=")[2]) in years]
 
 
 def load_store(spark: SparkSession, inputs: Inputs, root: str, on_error: str = "quarantine",
-               match_price: bool = True, with_facts: bool = False) -> dict[str, str]:
+               match_price: bool = True, with_facts: bool = False) -> Warehouse:
     """Load stage: validate, then write rejects, dimensions and year-partitioned sales.
 
     ``on_error="fail"`` raises before any table is written when a line breaks a
     rule; ``"quarantine"`` stores such lines with their reasons and loads the
     rest. With ``with_facts`` the fact tables are written in the same run.
-    Returns the committed table folders.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
-    wh = Warehouse(spark, root)
-    run_id = new_run_id()
-    out = wh.version_dir(run_id)
-    staging = f"{out}/_staging_lines"
+    wh, run_id = Warehouse(spark, root), new_run_id()
+    staging = f"{root}/_staging/{run_id}"
     try:
         if on_error == "fail":
             Q.require_no_rejects(Q.flag_lines(Q.listed_lines(inputs.txn_rows, inputs.file_manifest)))
-        flagged = _stage_validated_lines(spark, inputs, staging)
-        p = Pipeline(inputs, match_price, flagged=flagged)
-        tables = {
-            "rejects": _write(p.rejects, f"{out}/rejects"),
-            "products": _write(p.products, f"{out}/products"),
-            "countries": _write(p.countries, f"{out}/countries"),
-            "reps": _write(p.reps, f"{out}/reps"),
-        }
-        countries = spark.read.parquet(tables["countries"])
-        tables["customers"] = _write(D.dim_customers(p.accepted, countries), f"{out}/customers")
-        tables["country_dimension"] = _write(
-            D.country_dimension(countries, inputs.country_regions), f"{out}/country_dimension"
-        )
-        products = spark.read.parquet(tables["products"])
-        customers = spark.read.parquet(tables["customers"])
-        resolved = FT.resolve_sales(p.accepted, products, customers, match_price)
-        tables["sales"] = _write(FT.sales_rows(resolved), f"{out}/sales", partition_by="year")
+        Q.flag_lines(Q.listed_lines(inputs.txn_rows, inputs.file_manifest)).write.mode("errorifexists").parquet(staging)
+        p = Pipeline(inputs, match_price, flagged=spark.read.parquet(staging))
+        new: Folders = {}
+
+        def store(name: str, df: DataFrame) -> DataFrame:
+            new[name] = wh.write(run_id, name, df)
+            return wh.read(name, new[name])
+
+        store("rejects", p.rejects)
+        store("loaded_files", Q.listed_files(inputs.file_manifest).withColumnRenamed("path", "file_name"))
+        reps, products = store("reps", p.reps), store("products", p.products)
+        firsts = store("first_lines", D.first_lines(p.accepted))
+        countries = store("countries", D.dim_countries(firsts))
+        customers = store("customers", D.dim_customers(firsts, countries))
+        store("country_dimension", D.country_dimension(countries, inputs.country_regions))
+        sales = store("sales", FT.resolve_sales(p.accepted, products, customers, match_price))
         if with_facts:
-            tables.update(_write_facts(spark, out, tables))
-        wh.commit(run_id, tables)
-        return tables
+            store("product_facts", FT.product_fact_sums(sales, customers, products))
+            store("rep_facts", FT.rep_fact_sums(sales, reps))
+        wh.commit(run_id, new)
+        return wh
     finally:
         if path_exists(spark, staging):
             remove_own_folder(spark, staging)
 
 
-def _write_facts(spark: SparkSession, out: str, tables: dict[str, str]) -> dict[str, str]:
-    """Write both fact tables from the stored sales (every year partition) and dimensions."""
-    sales = spark.read.schema(SALES).parquet(tables["sales"])
-    customers = spark.read.parquet(tables["customers"])
-    products = spark.read.parquet(tables["products"])
-    reps = spark.read.parquet(tables["reps"])
-    return {
-        "product_facts": _write(FT.product_facts(sales, customers, products), f"{out}/product_facts"),
-        "rep_facts": _write(FT.rep_facts(sales, reps), f"{out}/rep_facts"),
-    }
-
-
 def build_warehouse(spark: SparkSession, inputs: Inputs, root: str, on_error: str = "quarantine",
                     match_price: bool = True) -> DataFrame:
     """Full refresh: rejects, five dimensions, partitioned sales and both fact tables.
 
     Returns one row per written table with its row count.
     """
-    tables = load_store(spark, inputs, root, on_error, match_price, with_facts=True)
-    return table_counts(spark, {name: tables[name] for name in LOAD_TABLES + FACT_TABLES})
+    return table_counts(load_store(spark, inputs, root, on_error, match_price, with_facts=True), LOAD_TABLES + FACT_TABLES)
 
 
 def build_fact_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -164,26 +173,24 @@ def build_fact_tables(spark: SparkSession, root: str) -> DataFrame:
 
     Returns one row per fact table with its row count and total revenue.
     """
-    wh = Warehouse(spark, root)
-    run_id = new_run_id()
-    written = _write_facts(spark, wh.version_dir(run_id), wh.current())
-    wh.commit(run_id, written)
-    return table_counts(spark, written, with_revenue=True)
+    wh, run_id = Warehouse(spark, root), new_run_id()
+    sales = wh.table("sales")
+    wh.commit(run_id, {
+        "product_facts": wh.write(run_id, "product_facts", FT.product_fact_sums(sales, wh.table("customers"), wh.table("products"))),
+        "rep_facts": wh.write(run_id, "rep_facts", FT.rep_fact_sums(sales, wh.table("reps"))),
+    })
+    return table_counts(wh, FACT_TABLES, with_revenue=True)
 
 
-def table_counts(spark: SparkSession, tables: dict[str, str], with_revenue: bool = False) -> DataFrame:
+def table_counts(wh: Warehouse, names: list[str], with_revenue: bool = False) -> DataFrame:
     """Row counts (and optionally revenue totals) of stored tables, one row each."""
-    parts = []
-    for name, path in tables.items():
-        # Without accepted sales no year is written, and no schema can be read.
-        df = spark.read.schema(SALES).parquet(path) if name == "sales" else spark.read.parquet(path)
+    folders, result = wh.folders(), None
+    for name in names:
         measures = [F.count(F.lit(1)).alias("row_count")]
         if with_revenue:
             measures.append(F.sum("total_revenue").cast("decimal(18,2)").alias("total_revenue"))
-        parts.append(df.agg(*measures).select(F.lit(name).alias("table_name"), "*"))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
+        part = wh.read(name, folders[name]).agg(*measures).select(F.lit(name).alias("table_name"), "*")
+        result = part if result is None else result.unionByName(part)
     return result
 
 
@@ -207,12 +214,17 @@ def preview_year(spark: SparkSession, root: str, year: int, n: int = 10) -> Data
 def append_sales(spark: SparkSession, root: str, new_sales: DataFrame) -> DataFrame:
     """Append sales of a newly arrived file, refusing keys that are already stored.
 
-    The key check runs before anything is written, so a refused append leaves
-    the store unchanged. Returns the whole stored sales table afterwards.
+    Only the new rows are written, and they appear all at once. Returns the
+    whole stored sales table afterwards.
     """
-    wh = Warehouse(spark, root)
-    sales_path = wh.current()["sales"]
-    stored = spark.read.schema(SALES).parquet(sales_path)
+    wh, run_id = Warehouse(spark, root), new_run_id()
+    require_new_keys(wh.table("sales"), new_sales)
+    wh.commit(run_id, {"sales": wh.folders()["sales"] + wh.write(run_id, "sales", new_sales)})
+    return wh.table("sales")
+
+
+def require_new_keys(stored: DataFrame, new_sales: DataFrame) -> None:
+    """Raise when a new sale's key is stored already or repeated among the new sales."""
     keys = ["file_name", "sale_id"]
     clash = new_sales.select(*keys).join(stored.select(*keys), keys, "left_semi").limit(1).collect()
     if clash:
@@ -220,68 +232,47 @@ def append_sales(spark: SparkSession, root: str, new_sales: DataFrame) -> DataFr
     repeated = Q.duplicate_keys(new_sales, keys).limit(1).collect()
     if repeated:
         raise KeyConflictError(f"sale key repeated in the new rows: {tuple(repeated[0])[:2]}")
-    new_sales.select(*FT.SALES_COLUMNS).sortWithinPartitions("year").write.mode("append").partitionBy(
-        "year"
-    ).parquet(sales_path)
-    return spark.read.schema(SALES).parquet(sales_path)
+
+
+def distinct_years(*tables: DataFrame) -> set[int]:
+    """The calendar years in some tables, which are few."""
+    return {r.year for df in tables for r in df.select("year").distinct().collect()}
+
+
+def replaced_years(wh: Warehouse, run_id: str, name: str, years: set[int], rows: DataFrame) -> list[str]:
+    """Write ``rows`` in place of what a table holds for ``years``; returns the table's folders from then on."""
+    current = wh.folders()[name]
+    outdated = set(years_of(current, years))
+    return [f for f in current if f not in outdated] + wh.write(run_id, name, rows)
 
 
 def replace_sales_years(spark: SparkSession, root: str, late_sales: DataFrame, all_sales: DataFrame
                         ) -> DataFrame:
     """Rewrite only the year partitions that ``late_sales`` touch, from ``all_sales``.
 
-    Uses dynamic partition overwrite, so partitions of other years are not
-    rewritten. Returns per stored year: sale count, revenue and whether it was
-    replaced.
+    The new partitions are written beside the old ones and switched in at once.
+    Returns per stored year: sale count, revenue and whether it was replaced.
     """
-    wh = Warehouse(spark, root)
-    sales_path = wh.current()["sales"]
-    # Calendar years are a small bounded set; the touched ones are fixed before writing.
-    replaced = sorted(r.year for r in late_sales.select("year").distinct().collect())
-    replacement = all_sales.where(F.col("year").isin(replaced))
-    (replacement.select(*FT.SALES_COLUMNS).sortWithinPartitions("year").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(sales_path))
-    return year_summary(spark.read.schema(SALES).parquet(sales_path)).withColumn(
-        "replaced", F.col("year").isin(replaced)
-    )
+    wh, run_id, years = Warehouse(spark, root), new_run_id(), distinct_years(late_sales)
+    wh.commit(run_id, {"sales": replaced_years(wh, run_id, "sales", years, all_sales.where(F.col("year").isin(years)))})
+    return year_summary(wh.table("sales")).withColumn("replaced", F.col("year").isin(years))
 
 
 def merge_sales_file(spark: SparkSession, root: str, file_name: str, corrected: DataFrame) -> DataFrame:
     """Upsert a corrected version of one loaded file, keyed by (file_name, sale_id).
 
     Matched keys take the corrected row, keys missing from the corrected file
-    are deleted, and other files keep their rows. The affected year partitions
-    are rebuilt in a staging folder first (a table cannot be overwritten while
-    it is read) and then swapped in by dynamic partition overwrite. Returns the
-    whole stored sales table afterwards.
+    are deleted, and other files keep their rows. Only the years that either
+    version touches are rewritten. Returns the whole stored sales table
+    afterwards.
     """
-    wh = Warehouse(spark, root)
-    sales_path = wh.current()["sales"]
-    stored = spark.read.schema(SALES).parquet(sales_path)
-    corrected = corrected.select(*FT.SALES_COLUMNS).where(F.col("file_name") == F.lit(file_name))
-    # Calendar years are a small bounded set; they are fixed before anything is rewritten.
-    affected = stored.where(F.col("file_name") == F.lit(file_name)).select("year").union(corrected.select("year"))
-    years = sorted(r.year for r in affected.distinct().collect())
-    kept = stored.where(F.col("year").isin(years) & (F.col("file_name") != F.lit(file_name)))
-    staging = scratch_dir(spark, "merge-staging")
-    try:
-        kept.select(*FT.SALES_COLUMNS).unionByName(corrected).write.mode("errorifexists").parquet(staging)
-        staged = spark.read.parquet(staging)
-        emptied = sorted(set(years) - {r.year for r in staged.select("year").distinct().collect()})
-        (staged.sortWithinPartitions("year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(sales_path))
-    finally:
-        if path_exists(spark, staging):
-            remove_own_folder(spark, staging)
-    if emptied:
-        _empty_partitions(spark, sales_path, emptied)
-    return spark.read.schema(SALES).parquet(sales_path)
-
-
-def _empty_partitions(spark: SparkSession, sales_path: str, years: list[int]) -> None:
-    """Drop year partitions whose every row was deleted by a merge."""
-    for year in years:
-        remove_own_folder(spark, f"{sales_path}/year={year}")
+    wh, run_id = Warehouse(spark, root), new_run_id()
+    stored, of_file = wh.table("sales"), F.col("file_name") == F.lit(file_name)
+    corrected = corrected.select(*FT.SALES_COLUMNS).where(of_file)
+    years = distinct_years(stored.where(of_file), corrected)
+    rows = stored.where(F.col("year").isin(years) & ~of_file).unionByName(corrected)
+    wh.commit(run_id, {"sales": replaced_years(wh, run_id, "sales", years, rows)})
+    return wh.table("sales")
 
 
 # Jobs over a folder of raw input tables --------------------------------------------
@@ -291,10 +282,17 @@ def build_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_warehouse(spark, read_inputs(spark, source_dir), scratch_dir(spark, "warehouse"))
 
 
+def quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the lines that break a load rule with every rule they break, and return them as stored."""
+    inputs, wh, run_id = read_inputs(spark, source_dir), Warehouse(spark, scratch_dir(spark, "warehouse")), new_run_id()
+    rejects = Q.rejected_lines(Q.flag_lines(Q.listed_lines(inputs.txn_rows, inputs.file_manifest)))
+    wh.commit(run_id, {"rejects": wh.write(run_id, "rejects", rejects)})
+    return wh.table("rejects")
+
+
 def load_normalized_store_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load stage into a fresh folder; one row per year partition with count and revenue."""
-    tables = load_store(spark, read_inputs(spark, source_dir), scratch_dir(spark, "warehouse"))
-    return year_summary(spark.read.schema(SALES).parquet(tables["sales"]))
+    return year_summary(load_store(spark, read_inputs(spark, source_dir), scratch_dir(spark, "warehouse")).table("sales"))
 
 
 def build_fact_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -104,6 +104,8 @@ PRODUCT_FACTS = _schema(
     ("total_units_sold", LongType()),
 )
 
+PRODUCT_FACT_SUMS = StructType([*PRODUCT_FACTS.fields, StructField("sale_count", LongType(), True)])
+
 REP_FACTS = _schema(
     ("rep_id", LongType()),
     ("rep_name", StringType()),
@@ -113,6 +115,16 @@ REP_FACTS = _schema(
     ("avg_amount_per_sale", MONEY),
 )
 
+# Rep facts as stored: the sale count takes the place of the mean, which cannot be added to.
+REP_FACT_SUMS = _schema(
+    ("rep_id", LongType()),
+    ("rep_name", StringType()),
+    ("quarter", StringType()),
+    ("year", IntegerType()),
+    ("total_revenue", MONEY),
+    ("sale_count", LongType()),
+)
+
 REJECTS = _schema(
     ("file_name", StringType()),
     ("line_no", LongType()),
@@ -120,6 +132,50 @@ REJECTS = _schema(
     ("reasons", ArrayType(StringType())),
 )
 
+PRODUCTS = _schema(("product_id", LongType()), ("product_name", StringType()), ("unit_cost", UNIT_COST))
+
+COUNTRIES = _schema(("country_id", LongType()), ("country_name", StringType()))
+
+COUNTRY_DIMENSION = _schema(("country_id", LongType()), ("country_name", StringType()), ("region", StringType()))
+
+CUSTOMERS = _schema(("customer_id", LongType()), ("customer_name", StringType()), ("country_id", LongType()))
+
+REPS = _schema(
+    ("rep_id", LongType()),
+    ("first_name", StringType()),
+    ("last_name", StringType()),
+    ("region", StringType()),
+    ("phone", StringType()),
+    ("commission_rate", DoubleType()),
+    ("hire_date", DateType()),
+)
+
+# Typed lines that passed every load rule.
+ACCEPTED_LINES = _schema(
+    ("file_rank", LongType()),
+    ("file_name", StringType()),
+    ("line_no", LongType()),
+    ("txn_id", LongType()),
+    ("txn_date", DateType()),
+    ("customer_name", StringType()),
+    ("product_name", StringType()),
+    ("quantity", LongType()),
+    ("unit_cost", UNIT_COST),
+    ("country", StringType()),
+    ("rep_id", LongType()),
+)
+
+# What later changes need to know about the files that were loaded.
+LOADED_FILES = _schema(("file_name", StringType()), ("file_rank", LongType()))
+
+FIRST_LINES = _schema(
+    ("file_name", StringType()),
+    ("file_rank", LongType()),
+    ("customer_name", StringType()),
+    ("country", StringType()),
+    ("line_no", LongType()),
+)
+
 # Declared keys of the warehouse tables; the checks in operators.quality use them.
 KEYS = {
     "products": ["product_id"],

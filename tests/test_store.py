@@ -20,22 +20,23 @@ def _lines():
 def test_full_refresh_writes_nine_tables_and_reruns_identically(spark, scratch):
     data = inputs(spark, _lines())
     first = {r.table_name: r.row_count for r in S.build_warehouse(spark, data, scratch).collect()}
-    tables_1 = S.Warehouse(spark, scratch).current()
+    wh = S.Warehouse(spark, scratch)
+    tables_1 = wh.folders()
     second = {r.table_name: r.row_count for r in S.build_warehouse(spark, data, scratch).collect()}
-    tables_2 = S.Warehouse(spark, scratch).current()
+    tables_2 = wh.folders()
     assert first == second and first["rejects"] == 1 and first["sales"] == 24 and len(first) == 9
     assert tables_1 != tables_2  # a rerun publishes a new version
     for name in tables_1:
-        a, b = spark.read.parquet(tables_1[name]), spark.read.parquet(tables_2[name])
+        a, b = wh.read(name, tables_1[name]), wh.read(name, tables_2[name])
         assert not diff(spark_rows(a), spark_rows(b)), name
-    years = sorted(d for d in os.listdir(tables_2["sales"]) if d.startswith("year="))
+    years = sorted(os.path.basename(folder) for folder in tables_2["sales"])
     assert years == ["year=2019", "year=2020", "year=2021", "year=2022"]
 
 
 def test_strict_load_writes_nothing_visible(spark, scratch):
     with pytest.raises(ValueError, match="break the load rules"):
         S.load_store(spark, inputs(spark, _lines()), scratch, on_error="fail")
-    assert S.Warehouse(spark, scratch).current() == {}
+    assert S.Warehouse(spark, scratch).folders() == {}
 
 
 def test_year_read_prunes_partitions(spark, scratch):
@@ -50,24 +51,20 @@ def test_year_read_prunes_partitions(spark, scratch):
 def test_append_refuses_stored_keys(spark, scratch):
     p = Pipeline(inputs(spark, _lines() + [line(file_name="f2.csv", line_no=1, date_text="1/1/2024")]))
     root = scratch
-    wh = S.Warehouse(spark, root)
-    path = f"{wh.version_dir('v1')}/sales"
-    p.sales.where(F.col("file_name") == "f1.csv").write.partitionBy("year").parquet(path)
-    wh.commit("v1", {"sales": path})
+    wh = S.Warehouse(spark, scratch)
+    wh.commit("000", {"sales": wh.write("000", "sales", p.sales.where(F.col("file_name") == "f1.csv"))})
     new = p.sales.where(F.col("file_name") == "f2.csv")
     assert S.append_sales(spark, root, new).count() == 25
     with pytest.raises(S.KeyConflictError):
         S.append_sales(spark, root, new)
-    assert spark.read.parquet(path).count() == 25
+    assert wh.table("sales").count() == 25
 
 
 def test_merge_updates_deletes_and_keeps_other_files(spark, scratch):
     lines = _lines() + [line(file_name="f2.csv", line_no=1, txn_id=100, date_text="1/1/2019")]
     p = Pipeline(inputs(spark, lines))
     wh = S.Warehouse(spark, scratch)
-    path = f"{wh.version_dir('v1')}/sales"
-    p.sales.write.partitionBy("year").parquet(path)
-    wh.commit("v1", {"sales": path})
+    wh.commit("000", {"sales": wh.write("000", "sales", p.sales)})
     corrected = p.sales.where((F.col("file_name") == "f1.csv") & (F.col("sale_id") != 100)).withColumn(
         "quantity", F.col("quantity") + 100)
     after = S.merge_sales_file(spark, scratch, "f1.csv", corrected).collect()
@@ -79,19 +76,18 @@ def test_merge_updates_deletes_and_keeps_other_files(spark, scratch):
 def test_replace_years_rewrites_only_touched_years(spark, scratch):
     p = Pipeline(inputs(spark, _lines()))
     wh = S.Warehouse(spark, scratch)
-    path = f"{wh.version_dir('v1')}/sales"
-    p.sales.where(F.col("year") != 2020).write.partitionBy("year").parquet(path)
-    wh.commit("v1", {"sales": path})
-    untouched = sorted(os.listdir(f"{path}/year=2019"))
+    wh.commit("000", {"sales": wh.write("000", "sales", p.sales.where((F.col("year") != 2020) | (F.col("sale_id") % 2 == 0)))})
+    before = wh.folders()["sales"]
     late = p.sales.where(F.col("year") == 2020)
     result = {r.year: (r.sale_count, r.replaced) for r in S.replace_sales_years(spark, scratch, late, p.sales).collect()}
     assert result == {2019: (6, False), 2020: (6, True), 2021: (6, False), 2022: (6, False)}
-    assert sorted(os.listdir(f"{path}/year=2019")) == untouched
+    assert [f for f in before if f not in wh.folders()["sales"]] == [f for f in before if f.endswith("year=2020")]
 
 
 def test_warehouse_without_accepted_sales_has_all_tables(spark, scratch):
     counts = {r.table_name: r.row_count for r in S.build_warehouse(spark, inputs(spark, [line(date_text="bad")]), scratch).collect()}
     assert len(counts) == 9 and counts["rejects"] == 1 and counts["sales"] == counts["product_facts"] == 0
+    assert S.read_sales_year(spark, scratch, 2021).count() == S.preview_year(spark, scratch, 2022).count() == 0
 
 
 def test_price_with_too_many_digits_stops_the_load(spark, scratch):
