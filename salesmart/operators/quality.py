@@ -10,7 +10,7 @@ the lines of a key that holds very many of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import columns as C
@@ -110,6 +110,11 @@ def rejects_by_rule(rejects: DataFrame) -> DataFrame:
     return broken.groupBy("file_name", "rule").agg(F.count(F.lit(1)).alias("line_count"))
 
 
+def folded_name(name: str) -> Column:
+    """A name without differences in case and spacing."""
+    return F.upper(F.regexp_replace(F.trim(name), " +", " "))
+
+
 def name_variants(accepted: DataFrame) -> DataFrame:
     """Customer, product and country names that differ from another only in case or spacing.
 
@@ -125,7 +130,7 @@ def name_variants(accepted: DataFrame) -> DataFrame:
             C.money_sum("_total").alias("revenue"),
             F.min(F.struct("file_rank", "line_no")).alias("_first"),
         )
-        .withColumn("_folded", F.upper(F.regexp_replace(F.trim("name"), " +", " ")))
+        .withColumn("_folded", folded_name("name"))
     )
     alike = Window.partitionBy("column_name", "_folded")
     return (

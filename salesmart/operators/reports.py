@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import columns as C
-from salesmart.operators.quality import listed_files
+from salesmart.operators.quality import folded_name, listed_files
 from salesmart.schemas import MONEY
 
 
@@ -70,8 +70,10 @@ def quarterly_product_revenue(facts: DataFrame, year: int | None = None) -> Data
     )
 
 
-def label_countries(facts: DataFrame, country_dim: DataFrame) -> DataFrame:
-    """Facts with the country name and region of their country id."""
+def label_countries(facts: DataFrame, country_dim: DataFrame | None) -> DataFrame:
+    """Facts with the country name and region of their country id; facts that carry names stay as they are."""
+    if country_dim is None:
+        return facts
     return facts.join(country_dim.select("country_id", "country_name", "region"), "country_id", "inner")
 
 
@@ -83,7 +85,7 @@ def _product_country_revenue(labelled: DataFrame) -> DataFrame:
     )
 
 
-def product_country_revenue(facts: DataFrame, country_dim: DataFrame,
+def product_country_revenue(facts: DataFrame, country_dim: DataFrame | None = None,
                             years: list[int] | None = None) -> DataFrame:
     """Revenue per product and country over the first and last year of the facts.
 
@@ -97,7 +99,7 @@ def product_country_revenue(facts: DataFrame, country_dim: DataFrame,
     return _product_country_revenue(label_countries(facts.where(keep), country_dim))
 
 
-def product_country_revenue_recent(facts: DataFrame, country_dim: DataFrame, n: int = 2) -> DataFrame:
+def product_country_revenue_recent(facts: DataFrame, country_dim: DataFrame | None = None, n: int = 2) -> DataFrame:
     """Revenue per product and country over the n most recent years of the facts."""
     recent = facts.select("year").distinct().orderBy(F.desc("year")).limit(n)
     chosen = facts.join(F.broadcast(recent), "year", "left_semi")
@@ -142,17 +144,17 @@ def top_reps_per_year(rep_facts: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("year", F.col("rank").cast("int"), "rep_id", "rep_name", "total_revenue")
 
 
-def region_year_revenue(facts: DataFrame, country_dim: DataFrame) -> DataFrame:
+def region_year_revenue(facts: DataFrame, country_dim: DataFrame | None = None) -> DataFrame:
     """Yearly revenue per sales region; unmapped countries form the null region."""
     labelled = label_countries(facts, country_dim)
     return labelled.groupBy("region", "year").agg(
         C.money_sum("total_revenue").alias("total_revenue"),
         F.sum("total_units_sold").cast("long").alias("total_units"),
-        F.count_distinct("country_id").alias("country_count"),
+        F.count_distinct("country_name").alias("country_count"),
     )
 
 
-def country_quarter_revenue(facts: DataFrame, country_dim: DataFrame) -> DataFrame:
+def country_quarter_revenue(facts: DataFrame, country_dim: DataFrame | None = None) -> DataFrame:
     """Revenue and units per customer country and quarter."""
     labelled = label_countries(facts, country_dim)
     return labelled.groupBy("country_name", "year", C.quarter_of_month("month").alias("quarter")).agg(
@@ -365,3 +367,87 @@ def revenue_reconciliation(accepted: DataFrame, sales: DataFrame, product_facts:
          else F.coalesce(F.sum(m), F.lit(0)).cast(MONEY)).alias(m)
         for m in measures
     ])
+
+
+def monthly_cells(accepted: DataFrame) -> DataFrame:
+    """Sales per customer, named country, product and month, with the place of their first line.
+
+    Reports that follow customers across countries or spellings work on these
+    few rows instead of all lines.
+    """
+    return accepted.groupBy(
+        "customer_name", "country", "product_name", F.year("txn_date").alias("year"), F.month("txn_date").alias("month")
+    ).agg(
+        C.money_sum(C.line_total("quantity", "unit_cost")).alias("total_revenue"),
+        F.sum("quantity").cast("long").alias("total_units_sold"),
+        F.min(F.struct("file_rank", "line_no")).alias("first"),
+    )
+
+
+def facts_by_country_name(cells: DataFrame) -> DataFrame:
+    """Monthly revenue and units per product and kept customer country, by name and without numbering them."""
+    kept = cells.groupBy("customer_name").agg(F.min_by("country", "first").alias("country_name"))
+    return cells.join(kept, "customer_name").groupBy("product_name", "country_name", "year", "month").agg(
+        C.money_sum("total_revenue").alias("total_revenue"), F.sum("total_units_sold").cast("long").alias("total_units_sold"))
+
+
+def replaced_spellings(cells: DataFrame) -> DataFrame:
+    """``column_name, name, merged_name`` for every name that has an earlier spelling in other case or spacing."""
+    columns = {"cust": "customer_name", "prod": "product_name", "country": "country"}
+    named = F.array(*[F.struct(F.lit(k).alias("column_name"), F.col(c).alias("name")) for k, c in columns.items()])
+    spellings = cells.select(F.inline(named), "first").groupBy("column_name", "name").agg(F.min("first").alias("first"))
+    folded = spellings.withColumn("folded", folded_name("name"))
+    earliest = folded.groupBy("column_name", "folded").agg(F.min_by("name", "first").alias("merged_name"))
+    return folded.join(earliest, ["column_name", "folded"]).where("name <> merged_name").select("column_name", "name", "merged_name")
+
+
+def merged_name_revenue(cells: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Monthly revenue per product and customer country with every spelling counted under its merged name."""
+    merged = cells
+    for column, source in (("customer_name", "cust"), ("product_name", "prod"), ("country", "country")):
+        names = spellings.where(F.col("column_name") == source).select(F.col("name").alias(column), "merged_name")
+        merged = merged.join(names, column, "left").withColumn(column, F.coalesce("merged_name", column)).drop("merged_name")
+    kept = merged.groupBy("customer_name").agg(F.min_by("country", "first").alias("country_name"))
+    per_customer = merged.join(kept, "customer_name").groupBy("product_name", "country_name", "year", "month", "customer_name").agg(
+        F.sum("total_revenue").alias("revenue"), F.sum("total_units_sold").alias("units"))
+    return per_customer.groupBy("product_name", "country_name", "year", "month").agg(
+        C.money_sum("revenue").alias("total_revenue"),
+        F.sum("units").cast("long").alias("total_units_sold"),
+        F.count(F.lit(1)).alias("customer_count"),
+    )
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Pairs of files that hold the same sales under different transaction numbers.
+
+    Only sales found in two or more files are paired. ``shared_lines`` counts a
+    sale as often as both files hold it.
+    """
+    sale = ["txn_date", "customer_name", "product_name", "quantity", "unit_cost", "country", "rep_id"]
+    held = lines.groupBy(*sale, "file_name").agg(F.count(F.lit(1)).alias("n"))
+    several = held.groupBy(*sale).agg(F.count(F.lit(1)).alias("files")).where("files > 1").drop("files")
+    shared = held.join(several, sale, "left_semi")
+    one, other = (shared.withColumnsRenamed({"file_name": f"file_{x}", "n": f"n_{x}"}) for x in "ab")
+    both = F.least("n_a", "n_b")
+    pairs = one.join(other, sale).where("file_a < file_b").groupBy("file_a", "file_b").agg(
+        F.sum(both).alias("shared_lines"), C.money_sum(C.line_total("quantity", "unit_cost") * both).alias("shared_revenue"))
+    sizes = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    for x in "ab":
+        pairs = pairs.join(sizes.withColumnsRenamed({"file_name": f"file_{x}", "lines": f"lines_{x}"}), f"file_{x}")
+    return pairs.select("file_a", "file_b", "lines_a", "lines_b", "shared_lines", "shared_revenue")
+
+
+def products_bought_together(baskets: DataFrame) -> DataFrame:
+    """Pairs of products in the same baskets (``basket, product_name``, no row twice), and how much more often than by chance.
+
+    A basket holds each product once, so the catalogue bounds the pairs of a
+    basket; they are counted before they are shuffled.
+    """
+    total = baskets.agg(F.count_distinct("basket")).scalar()
+    sizes = baskets.groupBy("product_name").agg(F.count(F.lit(1)).alias("baskets"))
+    one, other = (baskets.withColumnRenamed("product_name", f"product_{x}") for x in "ab")
+    pairs = one.join(other, "basket").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_baskets"))
+    for x in "ab":
+        pairs = pairs.join(sizes.withColumnsRenamed({"product_name": f"product_{x}", "baskets": f"baskets_{x}"}), f"product_{x}")
+    lift = F.col("pair_baskets").cast("double") * total / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return pairs.select("product_a", "product_b", "pair_baskets", "baskets_a", "baskets_b", lift.alias("lift"))

@@ -170,17 +170,17 @@ def rep_full_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension: one numbered row per (name, unit price)."""
-    return pipeline(spark, source_dir).products
+    return single_pass(spark, source_dir).products
 
 
 def dim_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country lookup: one numbered row per country on an accepted line."""
-    return pipeline(spark, source_dir).countries
+    return single_pass(spark, source_dir).countries
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension with each customer's first-seen country."""
-    return pipeline(spark, source_dir).customers
+    return single_pass(spark, source_dir).customers
 
 
 def dim_reps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def dim_reps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def country_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Countries with their sales region."""
-    return pipeline(spark, source_dir).country_dim
+    return single_pass(spark, source_dir).country_dim
 
 
 def lookup_product_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,14 +245,12 @@ def quarterly_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame
 
 def product_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per product and country over the first and last year."""
-    p = pipeline(spark, source_dir)
-    return R.product_country_revenue(staged(p.product_facts, "product-facts"), p.country_dim)
+    return R.product_country_revenue(single_pass(spark, source_dir).named_facts)
 
 
 def product_country_revenue_recent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per product and country over the two most recent years."""
-    p = pipeline(spark, source_dir)
-    return R.product_country_revenue_recent(staged(p.product_facts, "product-facts"), p.country_dim, 2)
+    return R.product_country_revenue_recent(single_pass(spark, source_dir).named_facts, n=2)
 
 
 def year_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -282,14 +280,12 @@ def product_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def region_year_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly revenue per sales region."""
-    p = pipeline(spark, source_dir)
-    return R.region_year_revenue(p.product_facts, p.country_dim)
+    return R.region_year_revenue(single_pass(spark, source_dir).named_facts)
 
 
 def country_quarter_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per customer country and quarter."""
-    p = pipeline(spark, source_dir)
-    return R.country_quarter_revenue(p.product_facts, p.country_dim)
+    return R.country_quarter_revenue(single_pass(spark, source_dir).named_facts)
 
 
 def territory_quarter_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -346,6 +342,13 @@ def customer_retention_by_year(spark: SparkSession, source_dir: str) -> DataFram
     return R.customer_retention(pipeline(spark, source_dir).accepted)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that the same customers buy in the same month, to plan joint offers."""
+    month = F.struct("customer_name", F.trunc("txn_date", "month")).alias("basket")
+    baskets = single_pass(spark, source_dir).accepted.select(month, "product_name").distinct()
+    return R.products_bought_together(staged(baskets, "baskets"))
+
+
 def late_arriving_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per sale month, lines that landed more than 60 days after the sale."""
     p = single_pass(spark, source_dir)

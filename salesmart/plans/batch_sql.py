@@ -495,3 +495,15 @@ SELECT product_name, country_name, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER
 FROM old_facts o FULL JOIN new_facts n USING (product_name, country_name, y, m)
 WHERE o.revenue IS DISTINCT FROM n.revenue OR o.units IS DISTINCT FROM n.units
 """)
+
+PRODUCTS_BOUGHT_TOGETHER = over_base("""
+, baskets AS (SELECT DISTINCT customer_name, date_trunc('month', txn_date) AS month, product_name FROM accepted),
+sizes AS (SELECT product_name, count(*) AS n FROM baskets GROUP BY product_name),
+pairs AS (
+    SELECT a.product_name AS product_a, b.product_name AS product_b, count(*) AS pair_baskets
+    FROM baskets a JOIN baskets b USING (customer_name, month) WHERE a.product_name < b.product_name GROUP BY ALL
+)
+SELECT product_a, product_b, pair_baskets, a.n AS baskets_a, b.n AS baskets_b,
+       pair_baskets * (SELECT count(*) FROM (SELECT DISTINCT customer_name, month FROM baskets)) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN sizes a ON a.product_name = product_a JOIN sizes b ON b.product_name = product_b
+""")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from salesmart.operators import dimensions as D
 from salesmart.operators import facts as FT
 from salesmart.operators import quality as Q
+from salesmart.operators import reports as R
 from salesmart.session import staged
 from salesmart.sources.tables import Inputs
 
@@ -52,13 +53,18 @@ class Pipeline:
     def products(self) -> DataFrame:
         return D.dim_products(self.accepted)
 
+    @cached_property
+    def first_lines(self) -> DataFrame:
+        """The few lines that decide on countries and customers, staged once for both."""
+        return staged(D.first_lines(self.accepted), "first-lines")
+
     @cached_property
     def countries(self) -> DataFrame:
-        return D.dim_countries(self.accepted)
+        return D.dim_countries(self.first_lines)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return D.dim_customers(self.accepted, self.countries)
+        return D.dim_customers(self.first_lines, self.countries)
 
     @cached_property
     def reps(self) -> DataFrame:
@@ -88,6 +94,13 @@ class Pipeline:
     def product_facts(self) -> DataFrame:
         return FT.product_facts(self.resolved)
 
+    @cached_property
+    def named_facts(self) -> DataFrame:
+        """Monthly product facts with country name and region instead of ids, staged once."""
+        cells = staged(R.monthly_cells(self.accepted), "monthly-cells")
+        facts = R.facts_by_country_name(cells)
+        return staged(facts.join(self.inputs.country_regions, "country_name", "left"), "named-facts")
+
     @cached_property
     def rep_facts(self) -> DataFrame:
         return FT.rep_facts(self.plain_sales, self.reps)

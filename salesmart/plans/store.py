@@ -26,8 +26,9 @@ from salesmart import schemas
 from salesmart.operators import dimensions as D
 from salesmart.operators import facts as FT
 from salesmart.operators import quality as Q
+from salesmart.operators import reports as R
 from salesmart.plans.pipeline import Pipeline
-from salesmart.session import new_run_id, path_exists, remove_own_folder, scratch_dir, subfolders
+from salesmart.session import new_run_id, path_exists, remove_own_folder, scratch_dir, staged, subfolders
 from salesmart.sources.tables import Inputs, read_inputs
 
 LOAD_TABLES = ["rejects", "products", "countries", "customers", "reps", "country_dimension", "sales"]
@@ -46,6 +47,7 @@ STORED = {
     "rep_facts": schemas.REP_FACT_SUMS,
     "loaded_files": schemas.LOADED_FILES,
     "first_lines": schemas.FIRST_LINES,
+    "merged_names": schemas.MERGED_NAMES,
 }
 
 Folders = dict[str, list[str]]
@@ -290,6 +292,15 @@ def quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table("rejects")
 
 
+def merge_name_variants_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with names counted once however they were typed; stores which spelling counts under which name."""
+    inputs, wh, run_id = read_inputs(spark, source_dir), Warehouse(spark, scratch_dir(spark, "warehouse")), new_run_id()
+    flagged = Q.flag_lines(Q.listed_lines(inputs.txn_rows, inputs.file_manifest))
+    cells = staged(R.monthly_cells(Q.accepted_lines(flagged)), "monthly-cells")
+    wh.commit(run_id, {"merged_names": wh.write(run_id, "merged_names", R.replaced_spellings(cells))})
+    return R.merged_name_revenue(cells, wh.table("merged_names"))
+
+
 def load_normalized_store_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load stage into a fresh folder; one row per year partition with count and revenue."""
     return year_summary(load_store(spark, read_inputs(spark, source_dir), scratch_dir(spark, "warehouse")).table("sales"))

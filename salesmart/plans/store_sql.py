@@ -31,3 +31,29 @@ UNION ALL SELECT 'rep_facts', count(*), CAST(sum(total_revenue) AS DECIMAL(18,2)
 
 # The stored sales of 2021.
 SALES_YEAR_PARTITION = over_base("SELECT * FROM sales WHERE year = 2021")
+
+# Monthly revenue with every name under its earliest spelling in any case and spacing.
+MERGE_NAME_VARIANTS = over_base("""
+, spellings AS (
+    SELECT column_name, name, min(ord) AS first_ord, upper(regexp_replace(trim(name, ' '), ' +', ' ', 'g')) AS folded
+    FROM (SELECT 'cust' AS column_name, customer_name AS name, ord FROM accepted
+          UNION ALL SELECT 'prod', product_name, ord FROM accepted
+          UNION ALL SELECT 'country', country, ord FROM accepted)
+    GROUP BY column_name, name
+),
+merged_names AS (
+    SELECT column_name, name, first_value(name) OVER (PARTITION BY column_name, folded ORDER BY first_ord) AS merged FROM spellings
+),
+lines AS (
+    SELECT c.merged AS customer, p.merged AS product_name, n.merged AS country, ord, txn_date, line_total, quantity
+    FROM accepted a
+    JOIN merged_names c ON c.column_name = 'cust' AND c.name = a.customer_name
+    JOIN merged_names p ON p.column_name = 'prod' AND p.name = a.product_name
+    JOIN merged_names n ON n.column_name = 'country' AND n.name = a.country
+),
+homes AS (SELECT customer, arg_min(country, ord) AS country_name FROM lines GROUP BY customer)
+SELECT product_name, country_name, CAST(year(txn_date) AS INTEGER) AS year, CAST(month(txn_date) AS INTEGER) AS month,
+       CAST(sum(line_total) AS DECIMAL(18,2)) AS total_revenue, CAST(sum(quantity) AS BIGINT) AS total_units_sold,
+       count(DISTINCT customer) AS customer_count
+FROM lines JOIN homes USING (customer) GROUP BY ALL
+""")

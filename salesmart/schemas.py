@@ -176,6 +176,9 @@ FIRST_LINES = _schema(
     ("line_no", LongType()),
 )
 
+# Spellings that count under another one in other case or spacing.
+MERGED_NAMES = _schema(("column_name", StringType()), ("name", StringType()), ("merged_name", StringType()))
+
 # Declared keys of the warehouse tables; the checks in operators.quality use them.
 KEYS = {
     "products": ["product_id"],

@@ -98,3 +98,23 @@ def test_estimates_stay_within_their_error(spark):
     amounts = A.approx_sale_amount_quantiles(p.plain_sales).first()
     assert [float(amounts[q]) for q in ("p50", "p90", "p99")] == pytest.approx([1050, 1890, 2079], rel=0.01)
     assert A.heavy_customers(p.accepted, 0.01).count() == 0
+
+
+def test_resent_files_count_shared_sales_once_per_pair(spark):
+    lines = [line("a.csv", 1), line("a.csv", 2), line("a.csv", 3, cust="Solo"), line("b.csv", 1), line("b.csv", 2), line("b.csv", 3),
+             line("c.csv", 1, unitcost="2.5"), line("c.csv", 2, qty=11)]
+    pairs = R.resent_files(Pipeline(inputs(spark, lines)).accepted)
+    assert sorted((r.file_a, r.file_b, r.lines_a, r.lines_b, r.shared_lines, float(r.shared_revenue)) for r in pairs.collect()) == [
+        ("a.csv", "b.csv", 3, 3, 2, 50.0), ("a.csv", "c.csv", 3, 2, 1, 25.0), ("b.csv", "c.csv", 3, 2, 1, 25.0)]
+
+
+def test_spellings_merge_under_the_first_one(spark):
+    lines = [line("a.csv", 1, cust="ACME  Ltd", country="Chad"), line("a.csv", 2, cust="Acme Ltd ", country="KENYA", prod="zolparin"),
+             line("b.csv", 1, cust="Other", country="Kenya")]
+    cells = R.monthly_cells(Pipeline(inputs(spark, lines)).accepted)
+    spellings = R.replaced_spellings(cells)
+    assert sorted(tuple(r) for r in spellings.collect()) == [
+        ("country", "Kenya", "KENYA"), ("cust", "Acme Ltd ", "ACME  Ltd"), ("prod", "zolparin", "Zolparin")]
+    rows = R.merged_name_revenue(cells, spellings).collect()
+    assert sorted((r.product_name, r.country_name, float(r.total_revenue), r.customer_count) for r in rows) == [
+        ("Zolparin", "Chad", 50.0, 1), ("Zolparin", "KENYA", 25.0, 1)]

@@ -10,6 +10,7 @@ STORE_JOBS = {
     "build_warehouse": store.build_warehouse_job,
     "load_normalized_store": store.load_normalized_store_job,
     "build_fact_tables": store.build_fact_tables_job,
+    "merge_name_variants": store.merge_name_variants_job,
     "sales_year_partition": store.sales_year_partition_job,
 }
 
