@@ -9,8 +9,10 @@ sequence can be shorter than ``length``.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 from unicodedata import is_normalized
@@ -24,7 +26,7 @@ from tokenizers import Tokenizer
 from salesmart.llm.storage import saved
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row's place in its task in the low 33 bits
-_MOST_WORDS = 200_000
+_MOST_WORDS = 500_000
 _KEPT_LENGTH = 64
 _ENDING = re.compile(r"([.,;:!?*&%$#](?<=[^\W\d_].)[.,;:!?*&%$#]*)(?=\s|$)")
 
@@ -39,6 +41,19 @@ def _byte_letters() -> str:
     return "".join(chr(b if b in printable else next(free)) for b in range(256))
 
 
+def _splits_words(definition: dict) -> bool:
+    """Whether a tokenizer normalises and splits texts so that words can be encoded one by one."""
+    steps = (definition.get("normalizer") or {}).get("normalizers", [])
+    splits = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    return (
+        [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"]
+        and [s["type"] for s in splits] == ["Split", "ByteLevel"]
+        and splits[0]["pattern"] == {"Regex": pattern}
+        and not splits[1]["add_prefix_space"]
+    )
+
+
 class CachedTokenizer:
     """Encodes texts word by word and remembers frequent words.
 
@@ -46,12 +61,14 @@ class CachedTokenizer:
     space and between letters and punctuation before anything else, and drop white
     space: a text's tokens are then those of its parts in order, and each part is
     encoded once. Parts of lower-case letters go straight to the tokenizer's model.
+    Texts are encoded whole for tokenizers of any other kind.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
+        self._by_word = _splits_words(json.loads(definition))
         self._letters = str.maketrans(dict(enumerate(_byte_letters())))
         self._words: dict[str, bytes] = {"": b""}
 
@@ -59,13 +76,17 @@ class CachedTokenizer:
         """Split at blanks and line ends, and before punctuation that ends a word."""
         if "<|" not in text:  # else it may hold a special token, which is matched as it stands
             lower = text.lower()
-            if "Σ" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower):
+            if text.isascii():
+                text = lower
+            elif "Σ" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower):
                 text = lower
             text = _ENDING.sub(r" \1", text)
         return text.replace("\n", " ").split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of every text as little-endian unsigned 32-bit integers."""
+        if not self._by_word:
+            return [np.array(found.ids, "<u4").tobytes() for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         split = [self._parts(t) for t in texts]
         words = self._words
         if len(words) > _MOST_WORDS:
@@ -76,7 +97,7 @@ class CachedTokenizer:
         for word in new:
             if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
                 pieces = self._model.tokenize(word.encode().decode("latin-1").translate(self._letters))
-                words[word] = np.array([p.id for p in pieces], "<u4").tobytes()
+                words[word] = struct.pack(f"<{len(pieces)}I", *[p.id for p in pieces])
             else:
                 other.append(word)
         for i in range(0, len(other), 4000):

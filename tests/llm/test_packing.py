@@ -41,3 +41,11 @@ def test_repeated_rows_and_empty_table(spark):
     docs = documents(spark, ["amber basin"])
     assert packed(docs.union(docs), FILE).count() == 2
     assert packed(docs.limit(0), FILE).count() == 0
+
+
+def test_other_kinds_of_tokenizers(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["The  quick\nBrown fox's den.", " x", None, "Ünï 漢字"]
+    tokenizer = Tokenizer.from_file(file)
+    rows = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in packed(documents(spark, texts), file, length=64).where("start = 0").collect()}
+    assert all(rows[i] == [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1][: len(rows[i])] for i, t in enumerate(texts))
