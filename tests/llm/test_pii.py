@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from corpus import documents, odd_texts
 
@@ -61,3 +62,12 @@ def test_tables(spark):
     clean = {r["doc_id"]: r["text"] for r in redacted(docs).collect()}
     assert clean[0] is None and clean[1] == "" and clean[max(clean)] == "call [PHONE]"
     assert detect(docs.limit(0)).count() == 0
+
+
+def test_long_digit_runs_are_searched_in_time():
+    # Made-up digits; each text would take minutes if every digit were tried as a start.
+    for text in ("7" * 200_000, "0" * 5000 + "1.2.3.4", "1.2." * 50_000, "+" + "1(" * 50_000):
+        begun = time.process_time()
+        spans = find_spans(text)
+        assert time.process_time() - begun < 5
+        assert [(s.start, s.end) for s in spans if s.kind == "ip"][:1] == ([(0, 5007)] if text[0] == "0" else [(0, 7)] if text[1] == "." else [])
