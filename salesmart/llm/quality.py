@@ -17,11 +17,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.storage import checkpointed, saved
 from salesmart.llm.words import WordTable
 
 _BUCKETS = 1 << 17
 _GRAMS = (3, 4)
 
+#: Labelled texts that a model learns from at most.
+SAMPLE = 4000
+
 
 def word_buckets(word: str) -> list[int]:
     """Buckets of a word and of its character n-grams, with marks at both ends."""
@@ -67,7 +71,20 @@ def labelled_sample(texts: DataFrame, size: int, seed: int) -> DataFrame:
     return hashed.where(F.col("_hash") <= F.lit(last)).dropDuplicates(["_hash"]).orderBy("_hash").select("text", "label")
 
 
-def fit(texts: DataFrame, sample: int = 4000, size: int = 10, epochs: int = 8, rate: float = 0.5, seed: int = 0) -> QualityModel:
+def labelled_texts(docs: DataFrame, labels: DataFrame, size: int, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The sample that ``labelled_sample`` takes of ``docs`` with their ``labels`` (``id_col, label``).
+
+    It is chosen by ids and hashes alone. Only the chosen texts are then fetched, so a
+    large table of labels never makes the texts of the corpus move.
+    """
+    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit("")), F.lit(seed)).alias("hash"), F.col(text_col).alias("text"))
+    known = labels.where("label is not null").select(F.col(id_col).alias("id"), F.col("label").cast("int").alias("label"))
+    chosen = hashed.select("id", "hash").join(known, "id").groupBy("hash").agg(F.min(F.struct("id", "label")).alias("row")).orderBy("hash").limit(size)
+    picked = hashed.join(F.broadcast(checkpointed(chosen.select("hash", "row.id", "row.label"))), ["id", "hash"])
+    return saved(picked.dropDuplicates(["hash"]).select("text", "label"), "labelled-texts")
+
+
+def fit(texts: DataFrame, sample: int = SAMPLE, size: int = 10, epochs: int = 8, rate: float = 0.5, seed: int = 0) -> QualityModel:
     """Train on ``texts`` (``text, label`` with label 0 or 1).
 
     ``sample`` bounds the labelled rows used; they are picked by a hash of the text,

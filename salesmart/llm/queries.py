@@ -105,10 +105,10 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("query_id", "rank", "vec_id", "score")
 
 
-def _labelled(spark: SparkSession, source_dir: str, label: str) -> DataFrame:
-    """``doc_id, text, label`` of the documents that have labels."""
-    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", F.col(label).alias("label"))
-    return _documents(spark, source_dir).select("doc_id", "text").join(labels, "doc_id")
+def _labelled(spark: SparkSession, source_dir: str, label: str, learned: Column, sample: int) -> DataFrame:
+    """``text, label`` of a sample of the documents with labels, among those that may be learned from."""
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(learned).select("doc_id", F.col(label).alias("label"))
+    return quality.labelled_texts(_documents(spark, source_dir), labels, sample)
 
 
 def _part(of: int) -> Column:
@@ -118,14 +118,14 @@ def _part(of: int) -> Column:
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's quality score, by a model trained on three quarters of the labels."""
-    model = quality.fit(_labelled(spark, source_dir, "quality").where(_part(4) != 2))
+    model = quality.fit(_labelled(spark, source_dir, "quality", _part(4) != 2, quality.SAMPLE))
     scores = quality.scored(_documents(spark, source_dir).select("doc_id", "text"), model)
     return scores.select("doc_id", (_part(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
 def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model trained on four fifths of the labels."""
-    return toxicity.fit(_labelled(spark, source_dir, "toxic").where(_part(5) != 0))
+    return toxicity.fit(_labelled(spark, source_dir, "toxic", _part(5) != 0, toxicity.SAMPLE))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,6 +34,11 @@ _STEPS = [(d, _DECAY ** (d[-1] + 1 - _ORDER)) for d in combinations(range(1, _RE
 _OTHER = re.compile(r"[\W_]+")
 _SPELT = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
 _LOOKALIKE = str.maketrans("013457", "oieast")
+_PIECE = 40
+_LETTERS_AT_ONCE = 200_000
+
+#: Labelled texts that a model learns from at most.
+SAMPLE = 20_000
 
 
 def _fold(word: str) -> str:
@@ -42,9 +47,23 @@ def _fold(word: str) -> str:
 
 
 def words_of(text: str | None) -> list[str]:
-    """The distinct words of a text, and those spelt out with blanks between letters."""
+    """The distinct words of a text, and those spelt out with blanks between letters.
+
+    Longer stretches without blanks are cut into overlapping pieces, so that an insult
+    weighs as much in a script or text that has none.
+    """
     text = text or ""
-    return [*dict.fromkeys(text.split()), *(m[0].replace(" ", "") for m in _SPELT.finditer(text))]
+    words = dict.fromkeys(text.split())
+    if any(len(w) > _PIECE for w in words):
+        words = dict.fromkeys(w[i : i + _PIECE] for w in words for i in range(0, max(1, len(w) - _PIECE // 2), _PIECE // 2))
+    return [*words, *(m[0].replace(" ", "")[:_PIECE] for m in _SPELT.finditer(text))]
+
+
+def _portions(words: list[str]) -> Iterator[slice]:
+    """Slices of ``words`` with a bounded number of letters."""
+    ends = np.cumsum([len(w) + 2 for w in words])
+    cuts = np.flatnonzero(np.diff(ends // _LETTERS_AT_ONCE)) + 1
+    return (slice(a, b) for a, b in zip([0, *cuts], [*cuts, len(words)]))
 
 
 def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -100,9 +119,9 @@ class ToxicityModel:
     def word_values(self, words: list[str]) -> np.ndarray:
         """The decision value of every word; toxic ones are above 0."""
         values = np.zeros(len(words))
-        for start in range(0, len(words), 20_000):
-            owner, code, weight, norms = _subsequences(words[start : start + 20_000])
-            values[start : start + 20_000] = np.bincount(owner, self.weights[code] * weight, len(norms)) / norms
+        for part in _portions(words):
+            owner, code, weight, norms = _subsequences(words[part])
+            values[part] = np.bincount(owner, self.weights[code] * weight, len(norms)) / norms
         return values + self.bias
 
     def worst_words(self, batches: Iterator[pd.Series]) -> Iterator[np.ndarray]:
@@ -177,20 +196,20 @@ def _causes(sample: DataFrame, gains: dict[str, float]) -> dict[str, int]:
     return {r["word"]: r["count"] for r in causes.where("count > 1").collect()}
 
 
-def _word_model(sample: DataFrame, counts: DataFrame, landmarks: int, most_words: int, seed: int) -> ToxicityModel | None:
+def _word_model(sample: DataFrame, counts: DataFrame, landmarks: int, contrast: int, seed: int) -> ToxicityModel | None:
     """Tell the words that mark toxic texts from those of clean texts; None if there are none.
 
     A first model is trained against frequent and random clean words. The clean
     words that it takes for toxic are then added, and the final model is trained.
     """
-    telling = counts.where("gain > 8").orderBy(F.desc("gain"), "word").limit(4 * most_words).select("word", "gain").collect()
-    causes = sorted(_causes(sample, {r["word"]: r["gain"] for r in telling}).items(), key=lambda c: (-c[1], c[0]))[:most_words]
+    telling = counts.where("gain > 8").select("word", "gain").collect()
+    causes = sorted(_causes(sample, {r["word"]: r["gain"] for r in telling}).items(), key=lambda c: (-c[1], c[0]))
     if not causes:
         return None
     toxic_words, texts = [w for w, _ in causes], np.array([n for _, n in causes], float)
     harmless = counts.where("harmless")
-    common = harmless.orderBy(F.desc("clean"), "word").limit(2 * most_words)
-    spread = harmless.orderBy(F.xxhash64("word", F.lit(seed)), "word").limit(4 * most_words)
+    common = harmless.orderBy(F.desc("clean"), "word").limit(2 * contrast)
+    spread = harmless.orderBy(F.xxhash64("word", F.lit(seed)), "word").limit(4 * contrast)
     clean_words = sorted(r["word"] for r in common.union(spread).distinct().collect())
     if not clean_words:
         return None
@@ -200,7 +219,7 @@ def _word_model(sample: DataFrame, counts: DataFrame, landmarks: int, most_words
     def value(words: pd.Series) -> pd.Series:
         return pd.Series(model.word_values(words.tolist()))
 
-    mistaken = harmless.select("word", value("word").alias("value")).orderBy(F.desc("value"), "word").limit(6 * most_words)
+    mistaken = harmless.select("word", value("word").alias("value")).orderBy(F.desc("value"), "word").limit(6 * contrast)
     clean_words = sorted({*clean_words, *(r["word"] for r in mistaken.collect())})
     return _trained(toxic_words, texts, clean_words, landmarks, seed)
 
@@ -220,11 +239,12 @@ def _trained(toxic: list[str], texts: np.ndarray, clean: list[str], landmarks: i
     return ToxicityModel(weights, float(plane[-1]))
 
 
-def fit(texts: DataFrame, sample: int = 20_000, landmarks: int = 200, most_words: int = 400, seed: int = 0) -> ToxicityModel:
+def fit(texts: DataFrame, sample: int = SAMPLE, landmarks: int = 200, contrast: int = 400, seed: int = 0) -> ToxicityModel:
     """Train on ``texts`` (``text, label``; label 1 for toxic).
 
     ``sample`` bounds the labelled rows used; they are picked by a hash of the text,
-    copies once. Rows with a null label are left out. Without telling words among
+    copies once. All words that mark toxic texts of the sample are learned, against up to
+    twelve times ``contrast`` clean words. Rows with a null label are left out. Without telling words among
     them, every text scores about the share of toxic rows (0.5 without rows).
     """
     chosen = labelled_sample(texts, sample, seed)
@@ -238,7 +258,7 @@ def fit(texts: DataFrame, sample: int = 20_000, landmarks: int = 200, most_words
             return flat
         counts = _word_counts(chosen, toxic, clean).persist()
         try:
-            model = _word_model(chosen, counts, landmarks, most_words, seed)
+            model = _word_model(chosen, counts, landmarks, contrast, seed)
         finally:
             counts.unpersist()
         return _calibrated(model, chosen, prior) if model else flat

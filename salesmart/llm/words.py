@@ -13,25 +13,30 @@ _KEPT_LENGTH = 64
 class WordTable:
     """Remembers the row of numbers that ``values`` gives for each word.
 
-    Once the table is full it starts anew, so memory stays bounded however
-    many distinct words a corpus has.
+    Long words are not kept, and once the table is full it starts anew, so memory
+    stays bounded whatever words a corpus has.
     """
 
     def __init__(self, values: Callable[[list[str]], np.ndarray]):
         self._values = values
-        self._forget()
-
-    def _forget(self) -> None:
         self._place: dict[str, int] = {}
-        self._rows = self._values([])
+        self._rows = values([])
 
     def look_up(self, texts: list[list[str]]) -> list[np.ndarray]:
         """For each list of words, their rows in order."""
-        if len(self._place) > _MOST_WORDS:
-            self._forget()
-        new = list(set().union(*texts).difference(self._place)) if texts else []
-        place = self._place | dict(zip(new, range(len(self._rows), len(self._rows) + len(new)))) if new else self._place
-        rows = np.concatenate([self._rows, self._values(new)]) if new else self._rows
-        if all(len(w) <= _KEPT_LENGTH for w in new):
-            self._place, self._rows = place, rows
-        return [rows[np.fromiter(map(place.__getitem__, t), np.int64, len(t))] for t in texts]
+        place = self._place
+        if len(place) > _MOST_WORDS:
+            place.clear()
+        new = sorted(set().union(*texts).difference(place), key=lambda w: len(w) > _KEPT_LENGTH)
+        used = len(place)
+        if new:
+            if used + len(new) > len(self._rows):
+                room = np.zeros((2 * used + len(new), *self._rows.shape[1:]))
+                room[:used] = self._rows[:used]
+                self._rows = room
+            self._rows[used : used + len(new)] = self._values(new)
+            place.update(zip(new, range(used, used + len(new))))
+        found = [self._rows[np.fromiter(map(place.__getitem__, t), np.int64, len(t))] for t in texts]
+        while new and len(new[-1]) > _KEPT_LENGTH:
+            del place[new.pop()]
+        return found

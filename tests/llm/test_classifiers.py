@@ -1,12 +1,16 @@
 """Quality and toxicity models on held-out texts. Labels and insults are made up for the test."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from corpus import documents, odd_texts, sentence
 from pyspark.sql import functions as F
 
 from salesmart.llm import quality, toxicity
+from salesmart.llm.words import WordTable
 
 INSULTS = ["numbskull", "blockhead", "nitwit", "dimwit"]
 
@@ -56,3 +60,31 @@ def test_labels_that_teach_nothing(spark, fit):
     for rows, share in (([], 0.5), ([("a b c", 0), (None, 0), ("d", None)], 0.25)):
         scores = {round(r["score"], 6) for r in quality.scored(docs, fit(_labelled(spark, rows))).collect()}
         assert len(scores) == 1 and scores.pop() <= share
+
+
+def test_long_texts_without_blanks_stay_small():
+    # Made-up letters; one word of a million would take gigabytes if its subsequences were listed at once.
+    rng = random.Random(7)
+    model = toxicity.ToxicityModel(np.zeros(toxicity._CLASSES**toxicity._ORDER, np.float32), -1.0)
+    texts = pd.Series(["".join(rng.choices("abcdefgh\u6f22", k=20_000)) for _ in range(100)])
+    tracemalloc.start()
+    worst = next(model.worst_words(iter([texts])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (worst == -1).all() and peak < 400 << 20
+
+
+def test_words_are_looked_up_alike_whatever_was_kept():
+    table = WordTable(lambda words: np.array([[len(w), len(set(w))] for w in words], float).reshape(-1, 2))
+    for texts in ([["ab", "aab"], []], [["x" * 70, "ab", "y" * 80]], [["x" * 70, "abc"], ["aab", "aab"]], [["ab"]]):
+        for words, rows in zip(texts, table.look_up(texts)):
+            assert rows.tolist() == [[len(w), len(set(w))] for w in words]
+
+
+def test_sample_is_fetched_by_id(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 50}") for i in range(100)] + [(3, None), (None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)] + [(90, None)], "doc_id long, label int")
+    rows = quality.labelled_texts(docs, labels, 1000).collect()
+    assert sorted(r["text"] or "" for r in rows) == sorted(["", *(f"text {i}" for i in range(50))])
+    assert all(r["label"] == int(r["text"].split()[1]) % 2 for r in rows if r["text"])
+    assert quality.labelled_texts(docs, labels, 7).count() == 7
