@@ -89,12 +89,14 @@ def mixed(
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
+    numbered: bool = True,
 ) -> DataFrame:
     """``docs`` repeated to the target ``weights`` (see ``repetition_rates``) in random order.
 
     Adds ``copy`` (1 for a row's first copy) and ``copies``. Rows drawn zero times
     are absent; that is how a source above its target shrinks. Every row has its own
-    draw, also where ids are null or repeated. Columns of ``docs`` named ``copy`` or ``copies`` are replaced.
+    draw, also where ids are null or repeated. Columns of ``docs`` named ``copy`` or
+    ``copies`` are replaced; without ``numbered`` they stay and none are added.
     """
     rates = checkpointed(repetition_rates(docs, weights, source_col, text_col).select("source", "rate"))
     draws = F.greatest(F.ceil(F.col("rate") / _MEAN_PER_DRAW), F.lit(1)).cast("int")
@@ -107,14 +109,17 @@ def mixed(
         return total + F.size(F.filter("_steps", lambda step: step <= at))
 
     copies = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), drawn)
-    numbered = _numbered_twins(docs.withColumn("_key", F.xxhash64(id_col, source_col, text_col)))
+    added = ["copy", "copies"] if numbered else []
+    # The row travels as one value, so its column names meet none of those below.
+    row = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c not in added]).alias("_row")
+    rows = docs.select(row, F.col(source_col).alias("_from"), F.xxhash64(id_col, source_col, text_col).alias("_key"))
     return (
-        numbered.join(tables, F.col(source_col).eqNullSafe(F.col("_source")))
+        _numbered_twins(rows).join(tables, F.col("_from").eqNullSafe(F.col("_source")))
         .withColumn("copies", copies)
         .where("copies > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .withColumn("_place", F.xxhash64(F.lit(seed), F.lit("place"), F.col("_key"), F.col("_twin"), F.col("copy")))
         .repartition("_place")
         .sortWithinPartitions("_place")
-        .drop("_key", "_twin", "_source", "_draws", "_steps", "_place")
+        .select("_row.*", *added)
     )

@@ -106,12 +106,12 @@ def balanced_shards(
     Every shard is written by ``slices`` tasks. An empty table stays empty. Columns
     of ``docs`` named ``shard`` or ``slot`` are replaced.
     """
-    keyed = docs.withColumns(
-        {
-            "_size": size.cast("long"),
-            "_hash": F.xxhash64(group),
-            "_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))),
-        }
+    # The row travels as one value, so its column names meet none of those below.
+    keyed = docs.select(
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns if c not in ("shard", "slot")]).alias("_doc"),
+        size.cast("long").alias("_size"),
+        F.xxhash64(group).alias("_hash"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("_id"),
     )
     sizes = saved(keyed.select("_hash", "_id", "_size"), "shard-sizes")
     total = sizes.agg(F.sum("_size")).first()[0] or 0
@@ -133,9 +133,5 @@ def balanced_shards(
         first, count = rows.get(part, (0, 0))
         shifts.append(F.lit(slot - first).cast("long"))
         slot += count
-    return placed.withColumns(
-        {
-            "shard": F.floor(F.col("_part") / slices).cast("int"),
-            "slot": F.col("_row") + F.get(F.array(*shifts), F.col("_part")),
-        }
-    ).drop("_part", "_row")
+    slots = F.col("_row") + F.get(F.array(*shifts), F.col("_part"))
+    return placed.select("_doc.*", F.floor(F.col("_part") / slices).cast("int").alias("shard"), slots.alias("slot"))

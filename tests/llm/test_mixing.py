@@ -51,3 +51,10 @@ def test_sources_without_weight_and_empty_tables_vanish(spark):
     weights = spark.createDataFrame([("s0", 1.0), ("s1", -1.0)], "source string, weight double")
     assert {r["source"] for r in mixed(docs, weights).collect()} == {"s0"}
     assert mixed(docs.limit(0), 0.5).count() == 0
+
+
+def test_columns_of_any_name_keep_their_values(spark):
+    docs = documents(spark, odd_texts()).selectExpr("*", "'a' AS _source", "'b' AS _key", "'c' AS _place", "'d' AS copy", "'e' AS _row", "'f' AS `x.y`")
+    rows = mixed(docs, 0.5, numbered=False)
+    assert rows.columns == docs.columns
+    assert {(r["_source"], r["_key"], r["_place"], r["copy"], r["_row"], r["x.y"]) for r in rows.collect()} == {tuple("abcdef")}
