@@ -16,8 +16,8 @@ from salesmart.llm.storage import saved
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's labels takes for toxic."""
-    scored = quality.scored(docs, queries.toxicity_model(spark, source_dir), score_col="_toxicity")
-    return scored.where("_toxicity < 0.5").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return quality.scored(rows, queries.toxicity_model(spark, source_dir)).where("score < 0.5").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -25,12 +25,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
     Ids may be null or repeated, so rows are told apart by a number of their own.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = simhash.near_duplicates(rows, words=3, radius=3, id_col="_row").select("_row", "component_id")
-    members = rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("rank")).join(groups, "_row")
+    rows = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    texts = rows.select("row", F.col("doc.doc_id").alias("doc_id"), F.col("doc.text").alias("text"))
+    groups = simhash.near_duplicates(texts, words=3, radius=3, id_col="row").select("row", "component_id")
+    members = texts.select("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row").alias("rank")).join(groups, "row")
     first = members.groupBy("component_id").agg(F.min("rank").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    dropped = members.join(first, "component_id").where(F.col("_row") != F.col("first._row")).select("_row")
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    dropped = members.join(first, "component_id").where(F.col("row") != F.col("first.row")).select("row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat small sources and thin out large ones, and deal the documents out in random order."""
-    return mixing.mixed(docs, queries.SOURCE_EXPONENT).select(docs.columns)
+    return mixing.mixed(docs, queries.SOURCE_EXPONENT, numbered=False)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
