@@ -151,6 +151,34 @@ def _not_first() -> Column:
     return F.struct("nameless", "id", "start") != F.struct("first.nameless", "first.id", "first.start")
 
 
+def _recurring(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    order = np.argsort(values)
+    same = values[order][1:] == values[order][:-1]
+    found = np.zeros(len(values), bool)
+    found[order[1:][same]] = found[order[:-1][same]] = True
+    return found
+
+
+def _matches(data: np.ndarray, candidates: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows at ``candidates`` have an earlier match there, and which a later one, by suffix order."""
+    earlier, later = np.zeros(len(data), bool), np.zeros(len(data), bool)
+    if len(candidates):
+        # Only the bytes under candidates are sorted; each stretch of them stays in one piece.
+        cut = np.flatnonzero(np.diff(candidates) >= length) + 1
+        begins, ends = candidates[np.r_[0, cut]], candidates[np.r_[cut - 1, len(candidates) - 1]] + length
+        sizes = ends - begins
+        places = np.repeat(begins - (sizes.cumsum() - sizes), sizes) + np.arange(sizes.sum())
+        wanted = np.zeros(len(data), bool)
+        wanted[candidates] = True
+        order, rank = suffix_classes(data[places], length)
+        order = order[wanted[places[order]]]
+        same = rank[order][1:] == rank[order][:-1]
+        earlier[places[order[1:][same]]] = True
+        later[places[order[:-1][same]]] = True
+    return earlier, later
+
+
 def _compare(rows: pd.DataFrame, length: int, keep_first: bool) -> Iterator[pd.DataFrame]:
     """Repeated windows among different runs; for divided grams also the windows left to compare."""
     rows = rows.sort_values(["nameless", "id", "start"])
@@ -158,13 +186,12 @@ def _compare(rows: pd.DataFrame, length: int, keep_first: bool) -> Iterator[pd.D
     data = np.frombuffer(b"".join(rows["piece"]), np.uint8)
     owner = np.repeat(np.arange(len(rows)), sizes)
     begins = sizes.cumsum() - sizes
-    order, rank = suffix_classes(data, length)
     whole = np.arange(len(data)) - begins[owner] <= sizes[owner] - length
-    order = order[whole[order]]
-    same = rank[order][1:] == rank[order][:-1]
-    earlier, later = np.zeros(len(data), bool), np.zeros(len(data), bool)
-    earlier[order[1:][same]] = True
-    later[order[:-1][same]] = True
+    core = length * 9 // 10
+    cores, windows = _hashes(data, length, core)
+    # Equal windows have equal hashes, so a window whose hash occurs once needs no sorting.
+    candidates = np.flatnonzero(whole)
+    earlier, later = _matches(data, candidates[_recurring(windows[candidates])], length)
     nameless, ids, starts = (rows[c].to_numpy() for c in ("nameless", "id", "start"))
     found = np.flatnonzero(earlier if keep_first else earlier | later)
     # Windows of neighbouring rows must not be joined: their places differ by at least the length.
@@ -174,8 +201,6 @@ def _compare(rows: pd.DataFrame, length: int, keep_first: bool) -> Iterator[pd.D
         yield pd.DataFrame({"nameless": nameless[of], "id": ids[of], "start": starts[of] + begin - begins[of], "end": starts[of] + end - begins[of], "gram": 0, "windows": None})
     left = np.flatnonzero(whole & ~earlier & (rows["tasks"].to_numpy() > 1)[owner])
     if len(left):
-        core = length * 9 // 10
-        cores, windows = _hashes(data, length, core)
         least = _smallest(cores, length - core + 1)[left].view(np.int64)
         cut = np.flatnonzero((np.diff(left) != 1) | (least[1:] != least[:-1])) + 1
         first = np.r_[0, cut]
@@ -204,7 +229,7 @@ def _keyed_spans(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
             number, start, windows, gram, outline, again = _runs(part, length)
             yield pd.DataFrame({"nameless": rows["nameless"].to_numpy()[number], "id": rows["id"].to_numpy()[number], "start": start, "windows": windows, "gram": gram, "outline": outline, "again": again})
 
-    runs = texts.mapInPandas(cut, "nameless boolean, id long, start int, windows int, gram long, outline long, again boolean")
+    runs = saved(texts.mapInPandas(cut, "nameless boolean, id long, start int, windows int, gram long, outline long, again boolean"), "runs")
     distinct = runs.groupBy("gram", "outline").agg(
         F.min(F.struct("nameless", "id", "start", "windows")).alias("first"), F.count("*").alias("copies"), F.max("again").alias("again")
     )
