@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.storage import saved
+
 _CHUNK = 4096
 
 
@@ -43,7 +45,7 @@ def _postings(vectors: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarr
 
 
 def _search(vectors: DataFrame, queries: list[tuple[int, np.ndarray]], k: int) -> DataFrame:
-    """The best ``k`` of every task for each of ``queries``."""
+    """The best ``k`` of every task for each of ``queries``, written down so that the queries can be let go."""
     sent = vectors.sparkSession.sparkContext.broadcast(queries)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -66,7 +68,9 @@ def _search(vectors: DataFrame, queries: list[tuple[int, np.ndarray]], k: int) -
         rows = [(query, i, s) for query, (scores, ids) in found.items() for s, i in zip(scores.tolist(), ids.tolist())]
         yield pd.DataFrame(rows, columns=["query_id", "id", "score"], dtype="int64")
 
-    return vectors.mapInPandas(scan, "query_id long, id long, score long")
+    found = saved(vectors.mapInPandas(scan, "query_id long, id long, score long"), "best-vectors")
+    sent.destroy()
+    return found
 
 
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "vector", block: int = 8192) -> DataFrame:
@@ -75,7 +79,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str =
     ``vector_col`` holds arrays of longs, where missing trailing values count as 0;
     ``is_query`` selects the queries, which are compared with every row but those
     with their own id. Rows with a null id, a null vector or a null inside take no part.
-    Queries are sent to the tasks in blocks of about ``block``, one scan each.
+    Queries are sent to the tasks in blocks of about ``block``, one scan each; the
+    driver holds one block at a time.
     """
     usable = F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & ~F.exists(vector_col, F.isnull)
     rows = vectors.where(usable).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
