@@ -9,7 +9,9 @@ One tree over all fingerprints would visit most of its nodes, so the trees are
 sharded. The 64 bits are cut into ``radius + 2`` blocks; two fingerprints within
 the radius agree in at least two whole blocks. Each pair of blocks, with its
 value, names a shard, and linked fingerprints always meet in some shard. Equal
-fingerprints are merged before the search, so copies cost nothing there.
+fingerprints are merged before the search, so copies cost nothing there. A shard
+of very many fingerprints, as a large family of near copies makes, is cut into
+parts; every two parts then share a tree, so that links across parts are found too.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from salesmart.llm.storage import saved
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _SEED = 42
 _LEAF = 32
+_PART = 8192
 
 
 def fingerprint(text: str | None, words: int = 3) -> int:
@@ -129,13 +132,14 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
 
     Not every pair is listed, but linked fingerprints are always connected.
     """
+    trees = ["key", "shard", "low", "high"]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:
             batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            shard, key = batch["shard"].to_numpy(), batch["key"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, (shard[1:] != shard[:-1]) | (key[1:] != key[:-1])])
+            tree = batch[trees].to_numpy()
+            starts = np.flatnonzero(np.r_[True, (tree[1:] != tree[:-1]).any(1)])
             held = batch.iloc[starts[-1] :]
             yield links(batch, starts)
         if held is not None:
@@ -148,12 +152,17 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
         return pd.DataFrame(rows, columns=["a", "b"], dtype="int64")
 
     shards = F.array(*[F.struct(F.lit(i).alias("shard"), F.col("bits").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(_block_masks(radius))])
-    return (
-        prints.select("id", "bits", F.inline(shards))
-        .repartition("shard", "key")
-        .sortWithinPartitions("shard", "key")
-        .mapInPandas(search, "a long, b long")
+    sharded = prints.select("id", "bits", F.inline(shards))
+    parts = F.ceil(F.col("count") / _PART)
+    large = saved(sharded.groupBy("shard", "key").count().where(F.col("count") > _PART).select("shard", "key", parts.alias("parts")), "large-shards")
+    parts = F.coalesce("parts", F.lit(1))
+    placed = (
+        sharded.join(large, ["shard", "key"], "left")
+        .select("id", "bits", "shard", "key", parts.alias("parts"), F.pmod(F.xxhash64("bits"), parts).alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+        .where("parts = 1 or part <> other")
+        .select("id", "bits", "shard", "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
+    return placed.repartition(*trees).sortWithinPartitions(*trees).mapInPandas(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

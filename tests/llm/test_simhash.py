@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 from corpus import documents, odd_texts, sentence
 
+from salesmart.llm import simhash
 from salesmart.llm.components import connected_components
 from salesmart.llm.simhash import fingerprint, fingerprint_links, near_duplicates
 
@@ -32,7 +34,9 @@ def test_fingerprint_counts_every_shingle():
     assert fingerprint(None) == fingerprint(" \n") == 0
 
 
-def test_links_connect_the_same_fingerprints_as_brute_force(spark):
+@pytest.mark.parametrize("part", [8192, 20])
+def test_links_connect_the_same_fingerprints_as_brute_force(spark, monkeypatch, part):
+    monkeypatch.setattr(simhash, "_PART", part)
     rng = random.Random(1)
     centres = [rng.getrandbits(64) for _ in range(12)]
     bits = {c ^ sum(1 << rng.randrange(64) for _ in range(rng.randrange(5))) & (1 << 64) - 1 for c in centres for _ in range(60)}
