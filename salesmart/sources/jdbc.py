@@ -59,8 +59,7 @@ def create_table_ddl(schema: T.StructType, table: str, key: list[str], text_leng
     return f"CREATE TABLE {table} ({', '.join(columns)})"
 
 
-def _execute(spark: SparkSession, url: str, properties: dict[str, str], statements: list[str],
-             ignore_missing: bool = False) -> None:
+def _execute(spark: SparkSession, url: str, properties: dict[str, str], statements: list[str]) -> None:
     """Run DDL statements on one driver-side connection."""
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
@@ -74,9 +73,6 @@ def _execute(spark: SparkSession, url: str, properties: dict[str, str], statemen
             statement = connection.createStatement()
             try:
                 statement.execute(sql)
-            except Exception:
-                if not ignore_missing:
-                    raise
             finally:
                 statement.close()
     finally:
@@ -88,11 +84,12 @@ def replace_table(spark: SparkSession, df: DataFrame, url: str, table: str, key:
                   max_connections: int | None = None, text_length: int = 1000) -> None:
     """Replace ``table`` in the database with the rows of ``df``, its key declared.
 
-    ``max_connections`` caps how many tasks write at once (``numPartitions``).
+    ``max_connections`` caps how many tasks write at once (``numPartitions``). The
+    database must know ``DROP TABLE IF EXISTS``.
     """
     props = dict(properties or {})
-    _execute(spark, url, props, [f"DROP TABLE {table}"], ignore_missing=True)
-    _execute(spark, url, props, [create_table_ddl(df.schema, table, key, text_length, quoting_of(spark, url))])
+    create = create_table_ddl(df.schema, table, key, text_length, quoting_of(spark, url))
+    _execute(spark, url, props, [f"DROP TABLE IF EXISTS {table}", create])
     writer = df.write.format("jdbc").options(url=url, dbtable=table, batchsize=str(batch_size), **props)
     if max_connections:
         writer = writer.option("numPartitions", str(max_connections))
