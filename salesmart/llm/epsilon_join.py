@@ -34,6 +34,7 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     rows = np.zeros((len(vectors), width))
     for row, vector in zip(rows, vectors):
         row[: len(vector)] = vector
+    rows /= np.abs(rows).max(axis=1, keepdims=True, initial=0)  # so that no square over- or underflows
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 

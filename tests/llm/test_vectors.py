@@ -32,6 +32,13 @@ def test_links_and_components_match_brute_force(spark):
     assert {r["n_links"] for r in near_vectors(rows.limit(4)).collect()} == {0}
 
 
+def test_very_long_and_very_short_vectors_keep_their_links(spark):
+    vectors = [[scale, 2 * scale] for scale in (1e-310, 1e-200, 1.0, 1e200, 8e307)] + [[2.0, -1.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(rows).collect()}
+    assert found == {**{i: (4, 0) for i in range(5)}, 5: (0, 5)}
+
+
 def test_top_k_matches_brute_force_with_ties(spark):
     rng = np.random.default_rng(1)
     vectors = [rng.integers(-3, 4, size=rng.integers(0, 9)).tolist() for _ in range(400)] + [None, [1, None]]
