@@ -160,7 +160,9 @@ def _word_counts(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
     share = toxic / (toxic + clean)
     part = (F.col("toxic") + 0.01) / (F.col("toxic") + F.col("clean") + 0.02)
     gain = F.col("toxic") * F.log(part / share) + F.col("clean") * F.log((1 - part) / (1 - share))
-    return counts.withColumns({"gain": F.when(part > 4 * share, gain).otherwise(0.0), "harmless": (F.col("toxic") == 0) | (part < 1.5 * share)})
+    # Four times the usual share marks a word as telling; where toxic texts are common, half the way from their share to 1 does.
+    telling, harmless = part > min(4 * share, (1 + share) / 2), part < min(1.5 * share, (1 + 3 * share) / 4)
+    return counts.withColumns({"gain": F.when(telling, gain).otherwise(0.0), "harmless": (F.col("toxic") == 0) | harmless})
 
 
 def _separate(features: np.ndarray, labels: np.ndarray, weight: np.ndarray, cost: float = 100.0) -> np.ndarray:
