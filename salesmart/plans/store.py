@@ -11,13 +11,17 @@ that make up each table from then on. Readers follow the newest commit. A run
 stopped midway therefore changes nothing that readers see, an append or a
 replaced year appears as a whole, and nothing an earlier run wrote is deleted.
 
+Runs that overlap would undo each other's changes, since each lists the folders
+it found. A run therefore refuses to commit when another one has committed since
+it began; nothing is lost, and it can be started again.
+
 A filter on ``year`` prunes the other years at the scan. Facts are stored with
 their sale counts, so that later changes can be added to them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,27 +61,50 @@ class KeyConflictError(ValueError):
     """An append would store a sale key that is already stored."""
 
 
+class OverlappingRunError(RuntimeError):
+    """Another run has changed the warehouse since this one began."""
+
+
 @dataclass
 class Warehouse:
     """A warehouse root folder and the tables of its newest commit."""
 
     spark: SparkSession
     root: str
+    _found: str | None = field(default=None, init=False, repr=False)
+
+    def begin(self) -> str:
+        """Start a change, before anything that it depends on is read; returns its run id."""
+        run_id, self._found = new_run_id(), self._newest()[0]
+        return run_id
 
     def folders(self) -> Folders:
         """Table name -> the folders (below ``root``) that make it up, by the newest commit; empty if none."""
+        return self._newest()[1]
+
+    def _newest(self) -> tuple[str, Folders]:
+        """Run id and folders of the newest commit; an empty id if there is none."""
         commits = f"{self.root}/_commits"
         if not path_exists(self.spark, commits):
-            return {}
+            return "", {}
         log = self.spark.read.option("recursiveFileLookup", "true").schema(
             "run_id string, table_name string, folders array<string>"
         ).json(commits)
         newest = log.agg(F.max("run_id")).scalar()
-        return {r.table_name: list(r.folders) for r in log.where(F.col("run_id") == newest).collect()}
+        rows = log.where(F.col("run_id") == newest).collect()
+        return rows[0].run_id if rows else "", {r.table_name: list(r.folders) for r in rows}
 
     def commit(self, run_id: str, changed: Folders) -> None:
-        """Publish the folders of the changed tables; all other tables stay as they are."""
-        rows = [(run_id, name, folders) for name, folders in sorted({**self.folders(), **changed}.items())]
+        """Publish the folders of the changed tables; all other tables stay as they are.
+
+        Raises if another run has committed since ``begin``. Two commits within the
+        same few seconds may both pass; jobs that start together need a scheduler's lock.
+        """
+        newest, current = self._newest()
+        if newest > run_id or self._found not in (None, newest):
+            raise OverlappingRunError(f"the warehouse at {self.root} was changed by run {newest}; start this run again")
+        self._found = None
+        rows = [(run_id, name, folders) for name, folders in sorted({**current, **changed}.items())]
         record = self.spark.createDataFrame(rows, "run_id string, table_name string, folders array<string>")
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{run_id}")
 
@@ -130,7 +157,8 @@ def load_store(spark: SparkSession, inputs: Inputs, root: str, on_error: str = "
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
-    wh, run_id = Warehouse(spark, root), new_run_id()
+    wh = Warehouse(spark, root)
+    run_id = wh.begin()
     staging = f"{root}/_staging/{run_id}"
     try:
         if on_error == "fail":
@@ -175,7 +203,8 @@ def build_fact_tables(spark: SparkSession, root: str) -> DataFrame:
 
     Returns one row per fact table with its row count and total revenue.
     """
-    wh, run_id = Warehouse(spark, root), new_run_id()
+    wh = Warehouse(spark, root)
+    run_id = wh.begin()
     sales = wh.table("sales")
     wh.commit(run_id, {
         "product_facts": wh.write(run_id, "product_facts", FT.product_fact_sums(sales, wh.table("customers"), wh.table("products"))),
@@ -219,7 +248,8 @@ def append_sales(spark: SparkSession, root: str, new_sales: DataFrame) -> DataFr
     Only the new rows are written, and they appear all at once. Returns the
     whole stored sales table afterwards.
     """
-    wh, run_id = Warehouse(spark, root), new_run_id()
+    wh = Warehouse(spark, root)
+    run_id = wh.begin()
     require_new_keys(wh.table("sales"), new_sales)
     wh.commit(run_id, {"sales": wh.folders()["sales"] + wh.write(run_id, "sales", new_sales)})
     return wh.table("sales")
@@ -255,7 +285,8 @@ def replace_sales_years(spark: SparkSession, root: str, late_sales: DataFrame, a
     The new partitions are written beside the old ones and switched in at once.
     Returns per stored year: sale count, revenue and whether it was replaced.
     """
-    wh, run_id, years = Warehouse(spark, root), new_run_id(), distinct_years(late_sales)
+    wh, years = Warehouse(spark, root), distinct_years(late_sales)
+    run_id = wh.begin()
     wh.commit(run_id, {"sales": replaced_years(wh, run_id, "sales", years, all_sales.where(F.col("year").isin(years)))})
     return year_summary(wh.table("sales")).withColumn("replaced", F.col("year").isin(years))
 
@@ -268,7 +299,8 @@ def merge_sales_file(spark: SparkSession, root: str, file_name: str, corrected:
     version touches are rewritten. Returns the whole stored sales table
     afterwards.
     """
-    wh, run_id = Warehouse(spark, root), new_run_id()
+    wh = Warehouse(spark, root)
+    run_id = wh.begin()
     stored, of_file = wh.table("sales"), F.col("file_name") == F.lit(file_name)
     corrected = corrected.select(*FT.SALES_COLUMNS).where(of_file)
     years = distinct_years(stored.where(of_file), corrected)

@@ -25,7 +25,7 @@ from salesmart.operators import facts as FT
 from salesmart.operators import quality as Q
 from salesmart.operators.keys import number_rows
 from salesmart.plans.store import Folders, Warehouse, distinct_years, replaced_years, years_of
-from salesmart.session import new_run_id, staged
+from salesmart.session import staged
 from salesmart.sources.tables import Inputs
 
 _MB = 1 << 20
@@ -46,12 +46,13 @@ def load_files(spark: SparkSession, root: str, inputs: Inputs) -> None:
     years and updates both fact tables. A file that is already loaded stops the load.
     """
     wh = Warehouse(spark, root)
+    run_id = wh.begin()
     files = Q.listed_files(inputs.file_manifest).select(F.col("path").alias("file_name"), "file_rank")
     loaded = files.join(wh.table("loaded_files"), "file_name", "left_semi").limit(1).collect()
     if loaded:
         raise FileLoadedError(f"file already loaded: {loaded[0].file_name}")
     flagged = staged(Q.flag_lines(Q.listed_lines(inputs.txn_rows, inputs.file_manifest)), "new-lines")
-    run_id, folders = new_run_id(), wh.folders()
+    folders = wh.folders()
     appended = {
         "rejects": folders["rejects"] + wh.write(run_id, "rejects", Q.rejected_lines(flagged)),
         "loaded_files": folders["loaded_files"] + wh.write(run_id, "loaded_files", files),
@@ -65,9 +66,9 @@ def withdraw_file(spark: SparkSession, root: str, file_name: str) -> None:
     Products, countries and customers that no other file names disappear.
     """
     wh, of_file = Warehouse(spark, root), F.col("file_name") == F.lit(file_name)
+    run_id = wh.begin()
     if wh.table("loaded_files").where(of_file).isEmpty():
         raise FileNotLoadedError(f"file not loaded: {file_name}")
-    run_id = new_run_id()
     reduced = {name: wh.write(run_id, name, wh.table(name).where(~of_file)) for name in ("rejects", "loaded_files")}
     wh.commit(run_id, reduced | _changed(wh, run_id, spark.createDataFrame([], schemas.ACCEPTED_LINES), removed_file=file_name))
 
@@ -79,7 +80,8 @@ def replay_rejects(spark: SparkSession, root: str, returned: DataFrame, country_
     stay rejected, with the rules they break now. Lines that are not among the
     rejects, such as those loaded by an earlier replay, are left out.
     """
-    wh, run_id = Warehouse(spark, root), new_run_id()
+    wh = Warehouse(spark, root)
+    run_id = wh.begin()
     rejects = wh.table("rejects")
     checked = staged(Q.recheck_returned(returned, rejects, wh.table("loaded_files")), "returned-lines")
     others = rejects.join(checked, ["file_name", "line_no", "txn_id"], "left_anti")
@@ -205,7 +207,8 @@ def compact_sales(spark: SparkSession, root: str, small: int = 64 * _MB, target:
     average, and none above ``large``. Readers see the old files until the new ones
     are committed. Returns per year: sales, revenue, files and bytes.
     """
-    wh, run_id = Warehouse(spark, root), new_run_id()
+    wh = Warehouse(spark, root)
+    run_id = wh.begin()
     folders = wh.folders()["sales"]
     sizes = _data_files(wh, folders).groupBy("year").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.max("bytes").alias("largest"))
     scattered = sizes.where(((F.col("files") > 1) & (F.col("bytes") < small * F.col("files"))) | (F.col("largest") > large)).collect()

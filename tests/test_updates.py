@@ -117,6 +117,23 @@ def test_a_change_stopped_midway_shows_nothing(spark, scratch, data, monkeypatch
     assert _says(spark, scratch) == before
 
 
+def test_overlapping_runs_do_not_undo_each_other(spark, scratch, data):
+    S.build_warehouse(spark, _only(data, "f1.csv"), scratch)
+    slow, early = S.Warehouse(spark, scratch), S.Warehouse(spark, scratch)
+    slow_run, early_run = slow.begin(), early.begin()
+    folders = slow.folders()
+    U.load_files(spark, scratch, _only(data, "f2.csv"))
+    after = _says(spark, scratch)
+    with pytest.raises(S.OverlappingRunError, match="start this run again"):
+        slow.commit(slow_run, {"sales": folders["sales"]})
+    early.begin()
+    with pytest.raises(S.OverlappingRunError):  # a commit older than the newest would never be read
+        early.commit(early_run, {"sales": folders["sales"]})
+    assert _says(spark, scratch) == after
+    early.commit(early.begin(), {"sales": early.folders()["sales"]})
+    assert _says(spark, scratch) == after
+
+
 def test_small_files_are_joined_once(spark, scratch, data):
     wh = S.Warehouse(spark, scratch)
     sales = Pipeline(data).sales
