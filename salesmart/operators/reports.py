@@ -424,12 +424,13 @@ def resent_files(lines: DataFrame) -> DataFrame:
     sale as often as both files hold it.
     """
     sale = ["txn_date", "customer_name", "product_name", "quantity", "unit_cost", "country", "rep_id"]
-    held = lines.groupBy(*sale, "file_name").agg(F.count(F.lit(1)).alias("n"))
-    several = held.groupBy(*sale).agg(F.count(F.lit(1)).alias("files")).where("files > 1").drop("files")
-    shared = held.join(several, sale, "left_semi")
-    one, other = (shared.withColumnsRenamed({"file_name": f"file_{x}", "n": f"n_{x}"}) for x in "ab")
+    # Dealt out by sale once, the lines need no further shuffle until the pairs are counted.
+    held = lines.repartition(*sale).groupBy(*sale, "file_name").agg(F.count(F.lit(1)).alias("n"))
+    shared = held.groupBy(*sale).agg(F.collect_list(F.struct("file_name", "n")).alias("_files")).where("size(_files) > 1")
+    # A null in a sale is an unknown value, which equals no other.
+    known = shared.dropna(subset=sale).select("quantity", "unit_cost", "_files", F.inline("_files").alias("file_a", "n_a"))
     both = F.least("n_a", "n_b")
-    pairs = one.join(other, sale).where("file_a < file_b").groupBy("file_a", "file_b").agg(
+    pairs = known.select("*", F.inline("_files").alias("file_b", "n_b")).where("file_a < file_b").groupBy("file_a", "file_b").agg(
         F.sum(both).alias("shared_lines"), C.money_sum(C.line_total("quantity", "unit_cost") * both).alias("shared_revenue"))
     sizes = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
     for x in "ab":

@@ -108,6 +108,12 @@ def test_resent_files_count_shared_sales_once_per_pair(spark):
         ("a.csv", "b.csv", 3, 3, 2, 50.0), ("a.csv", "c.csv", 3, 2, 1, 25.0), ("b.csv", "c.csv", 3, 2, 1, 25.0)]
 
 
+def test_resent_files_shuffle_the_lines_once(spark):
+    lines = Pipeline(inputs(spark, [line(), line(file_name="f2.csv", txn_id=5)])).accepted
+    plan = R.resent_files(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(txn_date") == 1
+
+
 def test_spellings_merge_under_the_first_one(spark):
     lines = [line("a.csv", 1, cust="ACME  Ltd", country="Chad"), line("a.csv", 2, cust="Acme Ltd ", country="KENYA", prod="zolparin"),
              line("b.csv", 1, cust="Other", country="Kenya")]
