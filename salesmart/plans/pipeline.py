@@ -51,20 +51,22 @@ class Pipeline:
 
     @cached_property
     def products(self) -> DataFrame:
-        return D.dim_products(self.accepted)
+        """Staged, so that joins know how small it is and do not shuffle the lines; the same holds
+        for customers and countries."""
+        return staged(D.dim_products(self.accepted), "products")
 
     @cached_property
     def first_lines(self) -> DataFrame:
         """The few lines that decide on countries and customers, staged once for both."""
-        return staged(D.first_lines(self.accepted), "first-lines")
+        return staged(D.first_lines_by_country(self.accepted), "first-lines")
 
     @cached_property
     def countries(self) -> DataFrame:
-        return D.dim_countries(self.first_lines)
+        return staged(D.dim_countries(self.first_lines), "countries")
 
     @cached_property
     def customers(self) -> DataFrame:
-        return D.dim_customers(self.first_lines, self.countries)
+        return staged(D.dim_customers(self.first_lines, self.countries), "customers")
 
     @cached_property
     def reps(self) -> DataFrame:
@@ -72,7 +74,7 @@ class Pipeline:
 
     @cached_property
     def country_dim(self) -> DataFrame:
-        return D.country_dimension(self.countries, self.inputs.country_regions)
+        return staged(D.country_dimension(self.countries, self.inputs.country_regions), "country-dimension")
 
     @cached_property
     def resolved(self) -> DataFrame:

@@ -194,3 +194,18 @@ def test_duplicate_keys_are_exact_when_one_key_is_hot(spark):
     got = {(r.file_name, r.line_no) for r in flagged.where(F.array_contains("reasons", "duplicate_key")).collect()}
     assert got == expected
     assert flagged.count() == len(lines)
+
+
+def test_lines_are_flagged_without_shuffling_them(spark):
+    lines = [line(line_no=i, txn_id=1000 + i % 5) for i in range(1, 8)]
+    listed = Q.listed_lines(*(getattr(inputs(spark, lines), t) for t in ("txn_rows", "file_manifest")))
+    few, many = Q.first_line_of_key(listed), Q.first_line_of_key(listed, most_sent=0)
+    assert "BroadcastHashJoin [file_name" in few._jdf.queryExecution().executedPlan().toString()
+    found = [sorted((r.line_no, r._first_line) for r in df.where("_first_line IS NOT NULL").collect()) for df in (few, many)]
+    assert found[0] == found[1] == [(1, 1), (2, 2), (6, 1), (7, 2)]
+
+
+def test_first_lines_do_not_grow_with_files(spark):
+    p = Pipeline(inputs(spark, [line(file_name=f"f{i}.csv") for i in range(5)]))
+    assert [tuple(r) for r in p.first_lines.select("customer_name", "country", "file_rank", "line_no").collect()] == [
+        ("Acme Pharmacy", "Kenya", 1, 1)]
