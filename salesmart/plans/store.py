@@ -108,13 +108,19 @@ class Warehouse:
         record = self.spark.createDataFrame(rows, "run_id string, table_name string, folders array<string>")
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{run_id}")
 
-    def write(self, run_id: str, name: str, df: DataFrame) -> list[str]:
-        """Write rows of a table into the run's own folder, unseen until committed; returns the new folders."""
+    def write(self, run_id: str, name: str, df: DataFrame, year: int | None = None) -> list[str]:
+        """Write rows of a table into the run's own folder, unseen until committed; returns the new folders.
+
+        Rows that are all of one ``year`` need no sorting by year, which would hold a whole file's rows in memory.
+        """
         folder = f"{name}/run={run_id}"
         rows = df.select(*STORED[name].names)
         if name not in STORED_BY_YEAR:
             rows.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
             return [folder]
+        if year is not None:
+            rows.drop("year").write.mode("errorifexists").parquet(f"{self.root}/{folder}/year={year}")
+            return [f"{folder}/year={year}"]
         # Sorting inside each task keeps one open file per task while writing.
         rows.sortWithinPartitions("year").write.mode("errorifexists").partitionBy("year").parquet(f"{self.root}/{folder}")
         return [f"{folder}/{year}" for year in subfolders(self.spark, f"{self.root}/{folder}")]

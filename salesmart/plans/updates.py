@@ -215,7 +215,7 @@ def compact_sales(spark: SparkSession, root: str, small: int = 64 * _MB, target:
     for year in scattered:
         outdated = years_of(folders, {year.year})
         rows = wh.read("sales", outdated).repartition(max(1, year.bytes // target))
-        written = wh.write(f"{run_id}-{year.year}", "sales", rows)
+        written = wh.write(f"{run_id}-{year.year}", "sales", rows, year=year.year)
         folders = [f for f in folders if f not in outdated] + written
     if scattered:
         wh.commit(run_id, {"sales": folders})

@@ -97,3 +97,12 @@ def test_price_with_too_many_digits_stops_the_load(spark, scratch):
 
 def test_price_ending_in_a_line_break_is_rejected(spark):
     assert Pipeline(inputs(spark, [line(unitcost="2.50\n")])).rejects.count() == 1
+
+
+def test_rows_of_one_year_are_written_into_its_folder(spark, scratch):
+    wh = S.load_store(spark, inputs(spark, _lines()), f"{scratch}/wh")
+    year = wh.table("sales").agg(F.min("year")).first()[0]
+    rows = wh.table("sales").where(F.col("year") == year)
+    folders = wh.write("again", "sales", rows, year=year)
+    assert folders == [f"sales/run=again/year={year}"]
+    assert not diff(spark_rows(wh.read("sales", folders)), spark_rows(rows))
