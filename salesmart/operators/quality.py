@@ -2,8 +2,10 @@
 
 All row rules are evaluated in one pass. The only rule that needs other rows
 is the duplicate sale key, a line whose (file, transaction number) was already
-used by an earlier line of the same file. One aggregation over the key columns
-finds the few keys used twice or more. They are stored, counted and sent to the
+used by an earlier line of the same file. The lines are counted per 64-bit hash of
+their key first, as counting the keys themselves would take an executor more memory
+than it has for a large input. Only lines whose hash occurs again are then compared
+by key. The few keys used twice or more are stored, counted and sent to the
 lines, so the lines themselves are not shuffled. Only when there are more such
 keys than an executor should hold are lines and keys shuffled together.
 """
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import columns as C
-from salesmart.session import staged
+from salesmart.session import MOST_SENT_ROWS, sent_if_few, staged
 
 # Names of the load rules, in the order they are reported.
 RULES = [
@@ -31,9 +33,6 @@ RULES = [
 
 SALE_KEY = ["file_name", "txn_id"]
 
-# Up to this many repeated sale keys are sent to every executor, about 150 bytes each.
-MOST_SENT_KEYS = 3_000_000
-
 # Raw transaction columns that must be present, in report order.
 REQUIRED_COLUMNS = ["txn_id", "date_text", "cust", "prod", "qty", "unitcost", "country", "rep_id"]
 
@@ -58,15 +57,21 @@ def repeated_keys(listed: DataFrame) -> DataFrame:
     return per_key.where("_lines > 1").drop("_lines")
 
 
-def first_line_of_key(listed: DataFrame, most_sent: int = MOST_SENT_KEYS) -> DataFrame:
+def first_line_of_key(listed: DataFrame, most_sent: int = MOST_SENT_ROWS) -> DataFrame:
     """Add ``_first_line``: the smallest ``line_no`` that uses the line's (file, transaction number).
 
     It is null for numbers used once.
     """
-    repeated = staged(repeated_keys(listed), "repeated-keys")
-    if repeated.count() <= most_sent:
-        repeated = F.broadcast(repeated)
-    return listed.join(repeated, SALE_KEY, "left")
+    repeated = staged(repeated_keys(possible_repeats(listed, most_sent)), "repeated-keys")
+    return listed.join(sent_if_few(repeated, most_sent), SALE_KEY, "left")
+
+
+def possible_repeats(listed: DataFrame, most_sent: int = MOST_SENT_ROWS) -> DataFrame:
+    """The lines whose sale key has the same hash as another line's: all lines of repeated keys and hardly any others."""
+    key_hash = F.xxhash64(*SALE_KEY)
+    hashes = listed.groupBy(key_hash.alias("_key_hash")).agg(F.count(F.lit(1)).alias("_lines")).where("_lines > 1")
+    hashes = staged(hashes.select("_key_hash"), "repeated-hashes")
+    return listed.join(sent_if_few(hashes, most_sent), key_hash == F.col("_key_hash"), "left_semi")
 
 
 def flag_lines(listed: DataFrame) -> DataFrame:
@@ -205,6 +210,7 @@ def sale_key_violations(listed: DataFrame) -> DataFrame:
     ``identical`` is true when every line of the key agrees in all columns but
     the line number (nulls agree), found by counting distinct line contents.
     """
+    listed = possible_repeats(listed)
     content = [c for c in listed.columns if c not in ("line_no", "file_rank", "file_name", "txn_id")]
     versions = listed.groupBy("file_name", "txn_id", *content).agg(
         F.count(F.lit(1)).alias("_lines"), F.min("line_no").alias("_first")

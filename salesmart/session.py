@@ -17,6 +17,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Up to this many short rows are sent to every executor, about 150 bytes each.
+MOST_SENT_ROWS = 3_000_000
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, registering it with the context.
 
@@ -70,6 +74,14 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sent_if_few(keys: DataFrame, most: int = MOST_SENT_ROWS) -> DataFrame:
+    """A stored table of keys, marked to be sent to every executor unless it has more than ``most`` rows.
+
+    A longer one is shuffled together with the table it is joined to, but neither is sorted for it.
+    """
+    return keys.hint("broadcast" if keys.count() <= most else "shuffle_hash")
+
+
 def new_run_id() -> str:
     """A sortable, unique identifier for one job run."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"

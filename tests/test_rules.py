@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import inputs, line, rep
+from salesmart.operators import dimensions as D
 from salesmart.operators import facts as FT
 from salesmart.operators import quality as Q
 from salesmart.operators import reports as R
@@ -209,3 +210,18 @@ def test_first_lines_do_not_grow_with_files(spark):
     p = Pipeline(inputs(spark, [line(file_name=f"f{i}.csv") for i in range(5)]))
     assert [tuple(r) for r in p.first_lines.select("customer_name", "country", "file_rank", "line_no").collect()] == [
         ("Acme Pharmacy", "Kenya", 1, 1)]
+
+
+def test_only_lines_of_repeated_keys_are_compared_by_key(spark):
+    lines = [line(line_no=n, txn_id=7 if n in (3, 5) else n) for n in range(1, 50) if n != 7]
+    listed = Pipeline(inputs(spark, lines)).listed
+    for most_sent in (10, 0):  # sent to the lines, and shuffled together with them
+        assert {r.line_no for r in Q.possible_repeats(listed, most_sent).collect()} == {3, 5}
+        assert {(r.line_no, r._first_line) for r in Q.first_line_of_key(listed, most_sent).collect() if r._first_line} == {(3, 3), (5, 3)}
+
+
+def test_first_lines_are_found_without_sorting_all_lines(spark):
+    lines = [line(line_no=n, cust="Acme", country="Kenya" if n % 2 else "Ghana") for n in (4, 3, 2)]
+    firsts = D.first_lines_by_country(Pipeline(inputs(spark, lines)).accepted)
+    assert {tuple(r) for r in firsts.collect()} == {("Acme", "Kenya", 1, 3), ("Acme", "Ghana", 1, 2)}
+    assert "SortAggregate" not in firsts._jdf.queryExecution().executedPlan().toString()
