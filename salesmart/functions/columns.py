@@ -6,6 +6,8 @@ whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ MONEY_SHAPE = r"^[0-9]+(\.[0-9]{1,2})?\z"
 # Texts that mean "no unit price" in a landing file.
 MISSING_COST_TEXTS = ["", "NA"]
 
+# A line's place is its file rank times the first number plus its line number counted from the smallest long.
+_PER_FILE, _LINE_ZERO = Decimal(10**20), Decimal(2**63)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -107,6 +112,24 @@ def _floor_div(numerator: Column, denominator: Column) -> Column:
     return (exact_multiple.cast("decimal(38,0)") / denominator.cast("decimal(38,0)")).cast("long")
 
 
+def line_place(file_rank: Column | str = "file_rank", line_no: Column | str = "line_no") -> Column:
+    """A line's place in load order as one number.
+
+    The minimum of a number is kept in a hash aggregation; that of a struct makes Spark sort all lines.
+    """
+    from_zero = _col(line_no).cast("decimal(20,0)") + F.lit(_LINE_ZERO).cast("decimal(20,0)")
+    return (_col(file_rank).cast("decimal(17,0)") * F.lit(_PER_FILE).cast("decimal(21,0)") + from_zero).cast("decimal(38,0)")
+
+
+def place_parts(place: Column | str) -> list[Column]:
+    """``file_rank`` and ``line_no`` of a ``line_place``."""
+    per_file = F.lit(_PER_FILE).cast("decimal(38,0)")
+    from_zero = F.pmod(_col(place), per_file)
+    file_rank = ((_col(place) - from_zero) / per_file).cast("long")
+    line_no = (from_zero - F.lit(_LINE_ZERO).cast("decimal(20,0)")).cast("long")
+    return [file_rank.alias("file_rank"), line_no.alias("line_no")]
+
+
 def quarter_of_date(d: Column | str) -> Column:
     """'Q1'..'Q4' from a date; null stays null."""
     return F.concat(F.lit("Q"), F.quarter(_col(d)).cast("string"))

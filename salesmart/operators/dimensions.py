@@ -21,8 +21,8 @@ def _source_order():
 
 def dim_products(accepted: DataFrame) -> DataFrame:
     """One row per (product name, unit price), numbered by first appearance."""
-    pairs = accepted.groupBy("product_name", "unit_cost").agg(F.min(_source_order()).alias("_first"))
-    numbered = number_rows(pairs, [F.col("_first.file_rank"), F.col("_first.line_no")], "product_id")
+    pairs = accepted.groupBy("product_name", "unit_cost").agg(F.min(C.line_place()).alias("_first"))
+    numbered = number_rows(pairs, ["_first"], "product_id")
     return numbered.select("product_id", "product_name", "unit_cost")
 
 
@@ -44,8 +44,8 @@ def first_lines(accepted: DataFrame) -> DataFrame:
 
 def first_lines_by_country(accepted: DataFrame) -> DataFrame:
     """The first line of every customer in every country it was named with, over all landing files."""
-    firsts = accepted.groupBy("customer_name", "country").agg(F.min(_source_order()).alias("_first"))
-    return firsts.select("customer_name", "country", "_first.file_rank", "_first.line_no")
+    firsts = accepted.groupBy("customer_name", "country").agg(F.min(C.line_place()).alias("_first"))
+    return firsts.select("customer_name", "country", *C.place_parts("_first"))
 
 
 def customer_first_lines(accepted: DataFrame) -> DataFrame:

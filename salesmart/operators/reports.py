@@ -380,7 +380,7 @@ def monthly_cells(accepted: DataFrame) -> DataFrame:
     ).agg(
         C.money_sum(C.line_total("quantity", "unit_cost")).alias("total_revenue"),
         F.sum("quantity").cast("long").alias("total_units_sold"),
-        F.min(F.struct("file_rank", "line_no")).alias("first"),
+        F.min(C.line_place()).alias("first"),
     )
 
 

@@ -16,7 +16,7 @@ from salesmart.operators import dimensions as D
 from salesmart.operators import facts as FT
 from salesmart.operators import quality as Q
 from salesmart.operators import reports as R
-from salesmart.session import staged
+from salesmart.session import sent_if_few, staged
 from salesmart.sources.tables import Inputs
 
 
@@ -78,7 +78,7 @@ class Pipeline:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return FT.resolve_sales(self.accepted, self.products, self.customers, self.match_price)
+        return FT.resolve_sales(self.accepted, self.products, sent_if_few(self.customers), self.match_price)
 
     @cached_property
     def sales(self) -> DataFrame:

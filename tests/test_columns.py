@@ -66,3 +66,9 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(C.utc_date("t")).first()[0] == dt.date(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_line_place_keeps_load_order_and_both_numbers(spark):
+    places = [(-1, 5), (1, -(2**63)), (1, 0), (1, 2**63 - 1), (2, 1), (10**12, 7)]
+    rows = spark.createDataFrame(places, "file_rank long, line_no long").withColumn("place", C.line_place())
+    assert [tuple(r) for r in rows.orderBy("place").select(*C.place_parts("place")).collect()] == places
