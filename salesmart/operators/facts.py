@@ -116,6 +116,7 @@ def plain_sales(accepted: DataFrame) -> DataFrame:
         F.col("txn_id").alias("sale_id"),
         "txn_date",
         "product_name",
+        "customer_name",
         "rep_id",
         "quantity",
         C.line_total("quantity", "unit_cost").alias("total_cost"),

@@ -183,7 +183,7 @@ def yearly_revenue(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sale_count"),
         C.money_sum("total_cost").alias("total_revenue"),
         F.sum("quantity").cast("long").alias("total_units"),
-        F.count_distinct("customer_id").alias("customer_count"),
+        F.count_distinct("customer_name").alias("customer_count"),
     )
 
 

@@ -296,7 +296,7 @@ def territory_quarter_revenue(spark: SparkSession, source_dir: str) -> DataFrame
 
 def yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, revenue, units and active customers per year."""
-    return R.yearly_revenue(pipeline(spark, source_dir).sales)
+    return R.yearly_revenue(single_pass(spark, source_dir).plain_sales)
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

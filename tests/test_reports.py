@@ -124,3 +124,9 @@ def test_spellings_merge_under_the_first_one(spark):
     rows = R.merged_name_revenue(cells, spellings).collect()
     assert sorted((r.product_name, r.country_name, float(r.total_revenue), r.customer_count) for r in rows) == [
         ("Zolparin", "Chad", 50.0, 1), ("Zolparin", "KENYA", 25.0, 1)]
+
+
+def test_yearly_customers_are_counted_without_customer_ids(spark):
+    lines = [line(line_no=1, cust="Acme"), line(line_no=2, cust="Acme"), line(line_no=3, cust="Zed")]
+    (year,) = R.yearly_revenue(Pipeline(inputs(spark, lines)).plain_sales).collect()
+    assert (year.sale_count, year.customer_count) == (3, 2)
