@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import columns as C
 from salesmart.operators.quality import folded_name, listed_files
 from salesmart.schemas import MONEY
+from salesmart.session import sent_if_few, staged
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], tiebreak: str, k: int,
@@ -384,11 +385,16 @@ def monthly_cells(accepted: DataFrame) -> DataFrame:
     )
 
 
-def facts_by_country_name(cells: DataFrame) -> DataFrame:
-    """Monthly revenue and units per product and kept customer country, by name and without numbering them."""
-    kept = cells.groupBy("customer_name").agg(F.min_by("country", "first").alias("country_name"))
-    return cells.join(kept, "customer_name").groupBy("product_name", "country_name", "year", "month").agg(
-        C.money_sum("total_revenue").alias("total_revenue"), F.sum("total_units_sold").cast("long").alias("total_units_sold"))
+def facts_by_country_name(sales: DataFrame, first_lines: DataFrame) -> DataFrame:
+    """Monthly revenue and units per product and kept customer country, by name and without numbering them.
+
+    ``first_lines`` has every customer's first line in each country it was named with.
+    """
+    kept = staged(first_lines.groupBy("customer_name").agg(
+        F.min_by("country", F.struct("file_rank", "line_no")).alias("country_name")), "kept-countries")
+    return sales.join(sent_if_few(kept), "customer_name").groupBy(
+        "product_name", "country_name", "year", F.month("txn_date").alias("month")
+    ).agg(C.money_sum("total_cost").alias("total_revenue"), F.sum("quantity").cast("long").alias("total_units_sold"))
 
 
 def replaced_spellings(cells: DataFrame) -> DataFrame:

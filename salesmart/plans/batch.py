@@ -245,7 +245,7 @@ def quarterly_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame
 
 def product_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per product and country over the first and last year."""
-    return R.product_country_revenue(single_pass(spark, source_dir).named_facts)
+    return R.product_country_revenue(pipeline(spark, source_dir).named_facts)
 
 
 def product_country_revenue_recent(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -280,7 +280,7 @@ def product_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def region_year_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly revenue per sales region."""
-    return R.region_year_revenue(single_pass(spark, source_dir).named_facts)
+    return R.region_year_revenue(pipeline(spark, source_dir).named_facts)
 
 
 def country_quarter_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

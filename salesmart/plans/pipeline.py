@@ -99,8 +99,7 @@ class Pipeline:
     @cached_property
     def named_facts(self) -> DataFrame:
         """Monthly product facts with country name and region instead of ids, staged once."""
-        cells = staged(R.monthly_cells(self.accepted), "monthly-cells")
-        facts = R.facts_by_country_name(cells)
+        facts = R.facts_by_country_name(self.plain_sales, self.first_lines)
         return staged(facts.join(self.inputs.country_regions, "country_name", "left"), "named-facts")
 
     @cached_property
