@@ -285,7 +285,7 @@ def region_year_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def country_quarter_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per customer country and quarter."""
-    return R.country_quarter_revenue(single_pass(spark, source_dir).named_facts)
+    return R.country_quarter_revenue(pipeline(spark, source_dir).named_facts)
 
 
 def territory_quarter_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
