@@ -250,7 +250,7 @@ def product_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_country_revenue_recent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per product and country over the two most recent years."""
-    return R.product_country_revenue_recent(single_pass(spark, source_dir).named_facts, n=2)
+    return R.product_country_revenue_recent(pipeline(spark, source_dir).named_facts, n=2)
 
 
 def year_range(spark: SparkSession, source_dir: str) -> DataFrame:
