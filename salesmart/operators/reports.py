@@ -371,17 +371,15 @@ def revenue_reconciliation(accepted: DataFrame, sales: DataFrame, product_facts:
 
 
 def monthly_cells(accepted: DataFrame) -> DataFrame:
-    """Sales per customer, named country, product and month, with the place of their first line.
+    """Every sale's customer, named country, product and month, with its figures and its line's place.
 
-    Reports that follow customers across countries or spellings work on these
-    few rows instead of all lines.
+    They are not added up: hardly two sales share all four, so that would only shuffle all lines.
     """
-    return accepted.groupBy(
-        "customer_name", "country", "product_name", F.year("txn_date").alias("year"), F.month("txn_date").alias("month")
-    ).agg(
-        C.money_sum(C.line_total("quantity", "unit_cost")).alias("total_revenue"),
-        F.sum("quantity").cast("long").alias("total_units_sold"),
-        F.min(C.line_place()).alias("first"),
+    return accepted.select(
+        "customer_name", "country", "product_name", F.year("txn_date").alias("year"), F.month("txn_date").alias("month"),
+        C.line_total("quantity", "unit_cost").alias("total_revenue"),
+        F.col("quantity").alias("total_units_sold"),
+        C.line_place().alias("first"),
     )
 
 
@@ -409,12 +407,19 @@ def replaced_spellings(cells: DataFrame) -> DataFrame:
 
 def merged_name_revenue(cells: DataFrame, spellings: DataFrame) -> DataFrame:
     """Monthly revenue per product and customer country with every spelling counted under its merged name."""
-    merged = cells
-    for column, source in (("customer_name", "cust"), ("product_name", "prod"), ("country", "country")):
+    def merged(rows: DataFrame, column: str, source: str) -> DataFrame:
         names = spellings.where(F.col("column_name") == source).select(F.col("name").alias(column), "merged_name")
-        merged = merged.join(names, column, "left").withColumn(column, F.coalesce("merged_name", column)).drop("merged_name")
-    kept = merged.groupBy("customer_name").agg(F.min_by("country", "first").alias("country_name"))
-    per_customer = merged.join(kept, "customer_name").groupBy("product_name", "country_name", "year", "month", "customer_name").agg(
+        joined = rows.join(sent_if_few(names), column, "left")
+        return joined.withColumn(column, F.coalesce("merged_name", column)).drop("merged_name")
+
+    firsts = cells.groupBy("customer_name", "country").agg(F.min("first").alias("first"))
+    named = merged(merged(firsts.withColumn("spelling", F.col("customer_name")), "customer_name", "cust"), "country", "country")
+    # A customer's first line tells it from all others and is shorter than its name.
+    kept = named.groupBy("customer_name").agg(F.min("first").alias("customer"), F.min_by("country", "first").alias("country_name"))
+    known = named.select("customer_name", "spelling").distinct().join(kept, "customer_name")
+    customers = staged(known.select(F.col("spelling").alias("customer_name"), "customer", "country_name"), "merged-customers")
+    sales = merged(cells.join(sent_if_few(customers), "customer_name"), "product_name", "prod")
+    per_customer = sales.groupBy("product_name", "country_name", "year", "month", "customer").agg(
         F.sum("total_revenue").alias("revenue"), F.sum("total_units_sold").alias("units"))
     return per_customer.groupBy("product_name", "country_name", "year", "month").agg(
         C.money_sum("revenue").alias("total_revenue"),

@@ -126,6 +126,11 @@ def test_spellings_merge_under_the_first_one(spark):
         ("Zolparin", "Chad", 50.0, 1), ("Zolparin", "KENYA", 25.0, 1)]
 
 
+def test_names_merge_without_shuffling_all_sales_first(spark):
+    plan = R.monthly_cells(Pipeline(inputs(spark, [line()])).accepted)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_yearly_customers_are_counted_without_customer_ids(spark):
     lines = [line(line_no=1, cust="Acme"), line(line_no=2, cust="Acme"), line(line_no=3, cust="Zed")]
     (year,) = R.yearly_revenue(Pipeline(inputs(spark, lines)).plain_sales).collect()
