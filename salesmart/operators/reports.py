@@ -319,19 +319,18 @@ def restated_product_facts(accepted: DataFrame, before: Column, after: Column) -
     states = {"old": before, "new": after}
     lines = accepted.withColumns({f"_in_{s}": held for s, held in states.items()})
     place = F.struct("file_rank", "line_no")
-    countries = lines.groupBy("customer_name").agg(
+    countries = staged(lines.groupBy("customer_name").agg(
         *[F.min_by(F.when(F.col(f"_in_{s}"), F.col("country")), F.when(F.col(f"_in_{s}"), place)).alias(f"_{s}_country")
-          for s in states])
-    total = C.line_total("quantity", "unit_cost")
-    bought = lines.groupBy("customer_name", "product_name", F.year("txn_date").alias("year"),
-                           F.month("txn_date").alias("month")).agg(
-        *[F.sum(F.when(F.col(f"_in_{s}"), total)).alias(f"_{s}_revenue") for s in states],
-        *[F.sum(F.when(F.col(f"_in_{s}"), F.col("quantity"))).alias(f"_{s}_units") for s in states])
+          for s in states]), "state-countries")
+    figures = {"revenue": C.line_total("quantity", "unit_cost"), "units": F.col("quantity")}
     sides = F.array(*[
         F.struct(F.col(f"_{s}_country").alias("country_name"),
-                 *[(F.col(f"_{t}_{m}") if t == s else F.lit(None)).alias(f"{t}_{m}") for t in states for m in ("revenue", "units")])
+                 *[(F.when(F.col(f"_in_{t}"), figure) if t == s else F.lit(None)).alias(f"{t}_{m}")
+                   for t in states for m, figure in figures.items()])
         for s in states])
-    cells = bought.join(countries, "customer_name").select("product_name", "year", "month", F.inline(sides))
+    # Sent to the lines, the countries let them be added up before they are shuffled.
+    cells = lines.join(sent_if_few(countries), "customer_name").select(
+        "product_name", F.year("txn_date").alias("year"), F.month("txn_date").alias("month"), F.inline(sides))
     measures = [F.sum(f"{s}_{m}").cast(MONEY if m == "revenue" else "long").alias(f"{s}_{m}")
                 for s in states for m in ("revenue", "units")]
     return cells.groupBy("product_name", "country_name", "year", "month").agg(*measures).where(

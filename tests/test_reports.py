@@ -131,6 +131,12 @@ def test_names_merge_without_shuffling_all_sales_first(spark):
     assert "Exchange" not in plan
 
 
+def test_restated_facts_do_not_shuffle_sales_by_customer(spark):
+    accepted = Pipeline(inputs(spark, [line(), line(file_name="f2.csv", txn_id=5)])).accepted
+    restated = R.restated_product_facts(accepted, F.col("file_rank") != 2, F.col("file_rank") != 1)
+    assert "hashpartitioning(customer_name" not in restated._jdf.queryExecution().executedPlan().toString()
+
+
 def test_yearly_customers_are_counted_without_customer_ids(spark):
     lines = [line(line_no=1, cust="Acme"), line(line_no=2, cust="Acme"), line(line_no=3, cust="Zed")]
     (year,) = R.yearly_revenue(Pipeline(inputs(spark, lines)).plain_sales).collect()
