@@ -169,7 +169,8 @@ def load_store(spark: SparkSession, inputs: Inputs, root: str, on_error: str = "
     try:
         if on_error == "fail":
             Q.require_no_rejects(Q.flag_lines(Q.listed_lines(inputs.txn_rows, inputs.file_manifest)))
-        Q.flag_lines(Q.listed_lines(inputs.txn_rows, inputs.file_manifest)).write.mode("errorifexists").parquet(staging)
+        flagged = Q.flag_lines(Q.listed_lines(inputs.txn_rows, inputs.file_manifest))
+        flagged.write.mode("errorifexists").option("compression", "zstd").parquet(staging)
         p = Pipeline(inputs, match_price, flagged=spark.read.parquet(staging))
         new: Folders = {}
 

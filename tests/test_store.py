@@ -106,3 +106,11 @@ def test_rows_of_one_year_are_written_into_its_folder(spark, scratch):
     folders = wh.write("again", "sales", rows, year=year)
     assert folders == [f"sales/run=again/year={year}"]
     assert not diff(spark_rows(wh.read("sales", folders)), spark_rows(rows))
+
+
+def test_validated_lines_are_kept_compressed_during_a_load(spark, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(S, "remove_own_folder", lambda _, path: kept.extend(os.listdir(path)))
+    S.load_store(spark, inputs(spark, [line()]), f"{scratch}/wh")
+    parts = [name for name in kept if name.startswith("part-")]
+    assert parts and all(name.endswith(".zstd.parquet") for name in parts)
