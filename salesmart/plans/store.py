@@ -32,7 +32,7 @@ from salesmart.operators import facts as FT
 from salesmart.operators import quality as Q
 from salesmart.operators import reports as R
 from salesmart.plans.pipeline import Pipeline
-from salesmart.session import new_run_id, path_exists, remove_own_folder, scratch_dir, staged, subfolders
+from salesmart.session import new_run_id, path_exists, remove_own_folder, scratch_dir, staged, subfolders, write_by
 from salesmart.sources.tables import Inputs, read_inputs
 
 LOAD_TABLES = ["rejects", "products", "countries", "customers", "reps", "country_dimension", "sales"]
@@ -111,7 +111,7 @@ class Warehouse:
     def write(self, run_id: str, name: str, df: DataFrame, year: int | None = None) -> list[str]:
         """Write rows of a table into the run's own folder, unseen until committed; returns the new folders.
 
-        Rows that are all of one ``year`` need no sorting by year, which would hold a whole file's rows in memory.
+        Rows that are all of one ``year`` are written to its folder without being dealt out by year.
         """
         folder = f"{name}/run={run_id}"
         rows = df.select(*STORED[name].names)
@@ -121,8 +121,7 @@ class Warehouse:
         if year is not None:
             rows.drop("year").write.mode("errorifexists").parquet(f"{self.root}/{folder}/year={year}")
             return [f"{folder}/year={year}"]
-        # Sorting inside each task keeps one open file per task while writing.
-        rows.sortWithinPartitions("year").write.mode("errorifexists").partitionBy("year").parquet(f"{self.root}/{folder}")
+        write_by(rows, "year", f"{self.root}/{folder}")
         return [f"{folder}/{year}" for year in subfolders(self.spark, f"{self.root}/{folder}")]
 
     def read(self, name: str, folders: list[str]) -> DataFrame:

@@ -20,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 # Up to this many short rows are sent to every executor, about 150 bytes each.
 MOST_SENT_ROWS = 3_000_000
 
+# Up to this many files are open at once in a task that writes a folder per value.
+MOST_OPEN_FILES = 16
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, registering it with the context.
@@ -74,6 +78,25 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_by(df: DataFrame, column: str, path: str) -> None:
+    """Write ``df`` as Parquet with a subfolder per value of ``column``, which should have few values.
+
+    Each task keeps a file open per value. With one open file it would have to sort its rows by
+    ``column`` first, and a large task has too little memory for that and spills them all to disk.
+    Tasks that meet more than ``MOST_OPEN_FILES`` values sort the rows of the others only.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_OPEN_FILES, None)
+    conf.set(_OPEN_FILES, MOST_OPEN_FILES)
+    try:
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    finally:
+        if before is None:
+            conf.unset(_OPEN_FILES)
+        else:
+            conf.set(_OPEN_FILES, before)
+
+
 def sent_if_few(keys: DataFrame, most: int = MOST_SENT_ROWS) -> DataFrame:
     """A stored table of keys, marked to be sent to every executor unless it has more than ``most`` rows.
 

@@ -114,3 +114,21 @@ def test_validated_lines_are_kept_compressed_during_a_load(spark, scratch, monke
     S.load_store(spark, inputs(spark, [line()]), f"{scratch}/wh")
     parts = [name for name in kept if name.startswith("part-")]
     assert parts and all(name.endswith(".zstd.parquet") for name in parts)
+
+
+def test_yearly_tables_are_written_without_sorting_the_rows(spark, scratch):
+    sales = Pipeline(inputs(spark, _lines())).sales
+    wh = S.Warehouse(spark, scratch)
+    folders = wh.write("001", "sales", sales)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan.replace("SortMergeJoin", "")
+    assert not diff(spark_rows(wh.read("sales", folders)), spark_rows(sales))
+
+
+def test_more_years_than_open_files_are_all_written(spark, scratch):
+    lines = [line(line_no=i + 1, date_text=f"1/1/{1950 + i}") for i in range(40)]
+    sales = Pipeline(inputs(spark, lines)).sales.coalesce(1)
+    wh = S.Warehouse(spark, scratch)
+    folders = wh.write("001", "sales", sales)
+    assert len(folders) == 40 and not diff(spark_rows(wh.read("sales", folders)), spark_rows(sales))
